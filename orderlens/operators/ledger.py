@@ -18,19 +18,19 @@ DELIVERY_ORDER = ("published_at", "msg_partition", "msg_offset")
 _PAYLOAD_FIELDS = PAYLOAD_COLUMNS[1:]
 
 
-def first_deliveries(payloads: DataFrame) -> DataFrame:
-    """One row per event ID: the payload of its earliest valid delivery.
+def first_deliveries(payloads: DataFrame, order: tuple[str, ...] = DELIVERY_ORDER,
+                     key: str = "event_id", fields: tuple[str, ...] = _PAYLOAD_FIELDS) -> DataFrame:
+    """One row per ``key``: the ``fields`` of its earliest delivery in ``order``.
 
     ``min`` over a struct led by the delivery order is combined map-side, so
-    an ID delivered millions of times collapses before the shuffle.
+    an ID delivered millions of times collapses before the shuffle.  The
+    order columns come out prefixed with ``first_``.
     """
-    first = F.min(F.struct(*[F.col(c) for c in DELIVERY_ORDER + _PAYLOAD_FIELDS])).alias("_first")
-    return payloads.groupBy("event_id").agg(first).select(
-        "event_id",
-        *[F.col(f"_first.{c}").alias(c) for c in _PAYLOAD_FIELDS],
-        F.col("_first.published_at").alias("first_published_at"),
-        F.col("_first.msg_partition").alias("first_msg_partition"),
-        F.col("_first.msg_offset").alias("first_msg_offset"),
+    first = F.min(F.struct(*[F.col(c) for c in order + tuple(fields)])).alias("_first")
+    return payloads.groupBy(key).agg(first).select(
+        key,
+        *[F.col(f"_first.{c}").alias(c) for c in fields],
+        *[F.col(f"_first.{c}").alias(f"first_{c}") for c in order],
     )
 
 
