@@ -57,6 +57,14 @@ def instant(value: str | datetime) -> datetime:
     return value.astimezone(timezone.utc)
 
 
+def collected(value: datetime | None) -> datetime | None:
+    """A timestamp collected from Spark as a UTC instant.
+
+    PySpark returns naive datetimes in the local time of the Python process.
+    """
+    return None if value is None else value.astimezone(timezone.utc)
+
+
 def floor_minute(value: datetime) -> datetime:
     return value.replace(second=0, microsecond=0)
 

@@ -38,31 +38,33 @@ def read_segment_stream(spark: SparkSession, folder: str, max_files_per_trigger:
             .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(folder))
 
 
+def _line_source(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.col("_metadata.file_modification_time").alias("published_at"),
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").cast("int").alias("msg_partition"),
+        F.col("value"),
+    )
+
+
 def read_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A folder of JSON-lines files, one message per line, oldest file first.
 
     Line order stands in for the delivery order: ``published_at`` is the
-    file's modification time, ``msg_partition`` the split's start within the
-    file, and ``msg_offset`` rises with the line inside a split.  File names
-    break ties between files written at the same instant.
+    file's modification time and ``msg_partition`` the split's start within
+    the file; :func:`number_lines`, applied to each micro-batch, adds a
+    ``msg_offset`` that rises with the line inside a split.
     """
     lines = (spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger))
              .text(folder))
-    return lines.select(
-        F.col("_metadata.file_modification_time").alias("published_at"),
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").cast("int").alias("msg_partition"),
-        F.monotonically_increasing_id().alias("msg_offset"),
-        F.col("value"),
-    )
+    return _line_source(lines)
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Add ``msg_offset``, increasing with the line within each file split of a batch."""
+    return batch.withColumn("msg_offset", F.monotonically_increasing_id())
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The same JSON-lines folder as a bounded read."""
-    return spark.read.text(folder).select(
-        F.col("_metadata.file_modification_time").alias("published_at"),
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").cast("int").alias("msg_partition"),
-        F.monotonically_increasing_id().alias("msg_offset"),
-        F.col("value"),
-    )
+    return number_lines(_line_source(spark.read.text(folder)))

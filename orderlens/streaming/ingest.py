@@ -180,15 +180,19 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
 def start_ingest(spark: SparkSession, messages: DataFrame, tables: IngestTables, checkpoint: str,
                  trigger: dict | None = None,
                  order: tuple[str, ...] = DELIVERY_ORDER,
-                 after_ledger_append: Callable[[int], None] | None = None) -> StreamingQuery:
+                 after_ledger_append: Callable[[int], None] | None = None,
+                 prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Run :func:`ingest_batch` on every micro-batch of a streaming topic.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default every 10
     seconds).  The checkpoint records which offsets were handled; the ledger
     makes a replay after a stop, or under a new checkpoint, count nothing
-    twice.
+    twice.  ``prepare`` is applied to each micro-batch first (for instance to
+    number the lines of a file source).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if prepare is not None:
+            batch = prepare(batch)
         ingest_batch(spark, batch, batch_id, tables, order=order,
                      after_ledger_append=after_ledger_append)
 
