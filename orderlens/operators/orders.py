@@ -20,13 +20,16 @@ def decode_orders(messages: DataFrame, value: str = "value") -> DataFrame:
 
     Keys match case-sensitively.  A missing key, a JSON null, or a value
     that does not parse into its type gives a null field; a message that is
-    not a JSON object gives null everywhere.  All input columns are kept.
+    not a JSON object gives null everywhere.  Input columns are kept, except
+    those the decoded fields replace.
     """
     parsed = messages.withColumn(
         "_order", F.from_json(F.col(value).cast("string"), WIRE_ORDER, JSON_OPTIONS)
     )
     fields = [F.col(f"_order.{name}").alias(name) for name in WIRE_FIELDS]
-    decoded = parsed.select(*[F.col(c) for c in messages.columns], *fields)
+    replaced = set(WIRE_FIELDS) | {"event_timestamp", "is_valid"}
+    kept = [F.col(c) for c in messages.columns if c not in replaced]
+    decoded = parsed.select(*kept, *fields)
     decoded = decoded.withColumn("event_timestamp", event_time(F.col("timestamp")))
     return decoded.withColumn("is_valid", order_is_valid())
 
