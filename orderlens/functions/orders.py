@@ -16,22 +16,23 @@ UUID_PATTERN = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[
 TIMESTAMP_PATTERN = (
     r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
 )
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
-_HAS_TIME = r"\A\d{4}-\d{2}-\d{2}[T ]"
-
 
 def event_time(text: Column) -> Column:
     """The UTC instant of an order's timestamp text, or null.
 
     Text without an offset is UTC; a bare date is its midnight.  Time-only
     text, epoch numbers and anything else are null, whatever the session
-    time zone.
+    time zone.  One regular expression gates the shape; the zone and the
+    missing time are then found by position, without further matching.
     """
-    zone = F.regexp_extract(text, _HAS_ZONE, 0)
-    local = F.regexp_replace(text, _HAS_ZONE, "")
-    with_time = F.when(local.rlike(_HAS_TIME), local).otherwise(F.concat(local, F.lit("T00:00:00")))
-    explicit = F.concat(with_time, F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(text.rlike(TIMESTAMP_PATTERN), explicit.try_cast("timestamp"))
+    n = F.length(text)
+    zone_len = (F.when(F.substring(text, -1, 1) == "Z", F.lit(1))
+                .when(F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":"), F.lit(6))
+                .otherwise(F.lit(0)))
+    local = F.substring(text, F.lit(1), n - zone_len)
+    zone = F.when(zone_len > 0, F.substring(text, n - zone_len + 1, zone_len)).otherwise(F.lit("Z"))
+    with_time = F.when(F.length(local) == 10, F.concat(local, F.lit("T00:00:00"))).otherwise(local)
+    return F.when(text.rlike(TIMESTAMP_PATTERN), F.concat(with_time, zone).try_cast("timestamp"))
 
 
 def valid_event_id(event_id: Column) -> Column:

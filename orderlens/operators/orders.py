@@ -23,12 +23,14 @@ def decode_orders(messages: DataFrame, value: str = "value") -> DataFrame:
     not a JSON object gives null everywhere.  Input columns are kept, except
     those the decoded fields replace.
     """
-    parsed = messages.withColumn(
-        "_order", F.from_json(F.col(value).cast("string"), WIRE_ORDER, JSON_OPTIONS)
-    )
-    fields = [F.col(f"_order.{name}").alias(name) for name in WIRE_FIELDS]
+    # The parse sits in a one-row generator: filters on the decoded fields
+    # cannot be pushed below it, so each message is parsed exactly once
+    # instead of once per field a pushed-down predicate mentions.
     replaced = set(WIRE_FIELDS) | {"event_timestamp", "is_valid"}
-    kept = [F.col(c) for c in messages.columns if c not in replaced]
+    kept = [F.col(c) for c in messages.columns if c not in replaced and c != "_order"]
+    parsed = messages.select(*kept, F.explode(F.array(
+        F.from_json(F.col(value).cast("string"), WIRE_ORDER, JSON_OPTIONS))).alias("_order"))
+    fields = [F.col(f"_order.{name}").alias(name) for name in WIRE_FIELDS]
     decoded = parsed.select(*kept, *fields)
     decoded = decoded.withColumn("event_timestamp", event_time(F.col("timestamp")))
     return decoded.withColumn("is_valid", order_is_valid())

@@ -18,7 +18,7 @@ from orderlens.config import MINUTE
 from orderlens.operators import archive as archive_ops
 from orderlens.operators import delivery
 from orderlens.operators.ledger import accepted_payloads, conflicting_deliveries, first_deliveries, new_events
-from orderlens.operators.orders import decode_orders, decoded_payloads
+from orderlens.operators.orders import decode_orders, decoded_payloads, payloads
 from orderlens.operators.rollups import window_rollup
 from orderlens.schemas import PAYLOAD_COLUMNS, ROLLUP_COLUMNS
 from orderlens.sources.publish import ledger_as_messages, order_json, publish_to_folder
@@ -31,7 +31,8 @@ def _ledger(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _first(spark: SparkSession, tables: str) -> DataFrame:
-    return first_deliveries(decoded_payloads(read_topic(spark, tables)))
+    """Each event's earliest valid delivery; copies of a message cannot change it."""
+    return first_deliveries(decoded_payloads(read_topic(spark, tables, distinct=False)))
 
 
 def backfill(spark: SparkSession, tables: str, root: str | None = None, seed: bool = False,
@@ -93,9 +94,10 @@ def archive_raw_orders(spark: SparkSession, tables: str, root: str | None = None
     """Every delivered order once per event ID with all wire fields, first delivery winning.
 
     Stored append-only; the count of messages without a usable ID is stored
-    beside it.
+    beside it.  Only the earliest delivery of an ID counts, so copies of a
+    message cannot change the archive.
     """
-    decoded = decode_orders(read_topic(spark, tables))
+    decoded = decode_orders(read_topic(spark, tables, distinct=False))
     path = root or job_dir(spark, "archive")
     archive_ops.archive_rows(decoded).write.mode("append").parquet(f"{path}/orders")
     archive_ops.unusable_count(decoded).write.mode("append").parquet(f"{path}/unusable")
@@ -120,9 +122,9 @@ def late_revised_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 def archive_ledger_gap(spark: SparkSession, tables: str) -> DataFrame:
     """Event IDs held by only one of the two consumers: the raw archive or the ledger."""
-    decoded = decode_orders(read_topic(spark, tables))
+    decoded = decode_orders(read_topic(spark, tables, distinct=False))
     archive = archive_ops.archive_rows(decoded)
-    valid = decoded_payloads(read_topic(spark, tables))
+    valid = payloads(decoded.filter("is_valid"), keep=("published_at", "msg_partition", "msg_offset"))
     ledger = _ledger(spark, tables).select(*PAYLOAD_COLUMNS)
     final = accepted_payloads(first_deliveries(valid), ledger)
     topic_ids = decoded.select(F.lower("event_id").alias("event_id")).filter(

@@ -195,7 +195,7 @@ def top_products_from_messages(spark: SparkSession, tables: str,
     ranked by completed revenue.
     """
     rng = TimeRange.of(start, end, max_span=timedelta(days=31))
-    events = first_deliveries(decoded_payloads(read_topic(spark, tables)))
+    events = first_deliveries(decoded_payloads(read_topic(spark, tables, distinct=False)))
     in_week = events.filter(rng.contains("event_timestamp"))
     totals = in_week.groupBy("product").agg(
         F.count(F.lit(1)).alias("order_count"),

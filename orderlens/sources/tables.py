@@ -21,13 +21,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_topic(spark: SparkSession, base: str, name: str = "order_messages") -> DataFrame:
+def read_topic(spark: SparkSession, base: str, name: str = "order_messages",
+               distinct: bool = True) -> DataFrame:
     """The order topic as a bounded DataFrame, one row per message.
 
     A message is identified by ``(msg_partition, msg_offset)``; a second copy
     of the same offset is the same message read twice, so copies collapse.
+    Copies are whole-row equal, so a hash-based ``distinct`` over the four
+    columns removes them, combined map-side before the shuffle.  Jobs that
+    only keep each event's earliest delivery cannot be changed by a copy and
+    pass ``distinct=False`` to skip that shuffle of the whole topic.
     """
-    return read_table(spark, base, name).dropDuplicates(["msg_partition", "msg_offset"])
+    topic = read_table(spark, base, name).select("msg_partition", "msg_offset", "published_at", "value")
+    return topic.distinct() if distinct else topic
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -128,6 +128,8 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
                  after_ledger_append: Callable[[int], None] | None = None) -> BatchResult:
     """Ingest one batch of topic messages; safe to retry with the same ``batch_id``.
 
+    Counts and the touched dates are gathered by observations on the writes
+    the batch does anyway, so no extra pass over the batch is needed.
     ``after_ledger_append`` is called between steps 3 and 4 (a hook for
     monitoring or fault injection).
     """
@@ -136,7 +138,10 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
     try:
         # Step 1: rejected deliveries, unchanged, under the batch's ID.
         batch = F.lit(batch_id).cast("long").alias("batch_id")
-        rejected = decoded.filter(~F.col("is_valid")).select(*messages.columns, batch)
+        seen = Observation(f"deliveries-{batch_id}")
+        observed = decoded.observe(seen, F.count(F.lit(1)).alias("deliveries"),
+                                   F.count_if(~F.col("is_valid")).alias("rejected"))
+        rejected = observed.filter(~F.col("is_valid")).select(*messages.columns, batch)
         overwrite_partitions(rejected, tables.rejected_path, "batch_id")
 
         # Step 2: conflicts against the stored payloads of the batch's IDs.
@@ -144,28 +149,30 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         ids = valid.select("event_id").distinct()
         known = tables.ledger(spark).join(ids, "event_id", "left_semi")
         first = first_deliveries(valid, order=order)
-        conflicts = conflicting_deliveries(valid, accepted_payloads(first, known))
-        overwrite_partitions(conflicts.select(*CONFLICT_COLUMNS, batch), tables.conflicts_path,
-                             "batch_id")
+        touched = Observation(f"dates-{batch_id}")
+        dated = valid.observe(touched, F.collect_set(utc_date("event_timestamp")).alias("dates"))
+        conflicted = Observation(f"conflicts-{batch_id}")
+        conflicts = conflicting_deliveries(dated, accepted_payloads(first, known)).observe(
+            conflicted, F.count(F.lit(1)).alias("conflicts"))
+        overwrite_partitions(conflicts.select(*CONFLICT_COLUMNS, batch), tables.conflicts_path, "batch_id")
 
         # Step 3: materialise the new events before appending, so the anti
         # join is never re-evaluated against its own output.
         fresh = new_events(first, known).select(
             *PAYLOAD_COLUMNS, F.lit(stamp).alias("ingested_at"),
             utc_date("event_timestamp").alias("event_date")).checkpoint(eager=True)
-        fresh.write.mode("append").partitionBy("event_date").parquet(tables.ledger_path)
+        committed = Observation(f"committed-{batch_id}")
+        fresh.observe(committed, F.count(F.lit(1)).alias("committed")).write.mode("append") \
+            .partitionBy("event_date").parquet(tables.ledger_path)
         if after_ledger_append is not None:
             after_ledger_append(batch_id)
 
         # Step 4: rebuild every date the batch touches, new events or not.
-        dates = sorted(r[0] for r in valid.select(utc_date("event_timestamp")).distinct().collect())
+        dates = sorted(touched.get["dates"] or [])
         refresh_rollup(spark, tables, dates)
 
-        counts = decoded.agg(F.count(F.lit(1)), F.count_if(~F.col("is_valid"))).first()
-        result = BatchResult(batch_id, counts[0], counts[1],
-                             spark.read.parquet(tables.conflicts_path)
-                             .filter(F.col("batch_id") == batch_id).count(),
-                             fresh.count(), tuple(dates))
+        result = BatchResult(batch_id, seen.get["deliveries"], seen.get["rejected"],
+                             conflicted.get["conflicts"], committed.get["committed"], tuple(dates))
         stats = spark.createDataFrame(
             [(batch_id, result.deliveries, result.rejected, result.conflicts, result.committed,
               stamp)],
