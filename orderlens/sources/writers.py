@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from orderlens.operators.rollups import with_window_date
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *partitions: str) -> None:
     """Replace the partitions of ``path`` present in ``df``; keep all others."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+     .partitionBy(*partitions).parquet(path))
 
 
 def store_rollup(rollup: DataFrame, path: str) -> None:

@@ -17,6 +17,7 @@ There is no watermark: late events revise their window whatever their age.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -125,9 +126,13 @@ def refresh_rollup(spark: SparkSession, tables: IngestTables, dates: list[date])
 def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables: IngestTables,
                  ingested_at: datetime | None = None,
                  order: tuple[str, ...] = DELIVERY_ORDER,
-                 after_ledger_append: Callable[[int], None] | None = None) -> BatchResult:
+                 after_ledger_append: Callable[[int], None] | None = None,
+                 stream: str = "batch") -> BatchResult:
     """Ingest one batch of topic messages; safe to retry with the same ``batch_id``.
 
+    Quarantine and statistics rows are keyed by ``(stream, batch_id)``, so a
+    retried batch replaces its own rows and a stream restarted under a new
+    checkpoint (whose batch IDs start again at 0) keeps the older ones.
     Counts and the touched dates are gathered by observations on the writes
     the batch does anyway, so no extra pass over the batch is needed.
     ``after_ledger_append`` is called between steps 3 and 4 (a hook for
@@ -138,11 +143,12 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
     try:
         # Step 1: rejected deliveries, unchanged, under the batch's ID.
         batch = F.lit(batch_id).cast("long").alias("batch_id")
+        key = F.lit(stream).alias("stream")
         seen = Observation(f"deliveries-{batch_id}")
         observed = decoded.observe(seen, F.count(F.lit(1)).alias("deliveries"),
                                    F.count_if(~F.col("is_valid")).alias("rejected"))
-        rejected = observed.filter(~F.col("is_valid")).select(*messages.columns, batch)
-        overwrite_partitions(rejected, tables.rejected_path, "batch_id")
+        rejected = observed.filter(~F.col("is_valid")).select(*messages.columns, key, batch)
+        overwrite_partitions(rejected, tables.rejected_path, "stream", "batch_id")
 
         # Step 2: conflicts against the stored payloads of the batch's IDs.
         valid = payloads(decoded.filter("is_valid"), keep=order)
@@ -154,7 +160,8 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         conflicted = Observation(f"conflicts-{batch_id}")
         conflicts = conflicting_deliveries(dated, accepted_payloads(first, known)).observe(
             conflicted, F.count(F.lit(1)).alias("conflicts"))
-        overwrite_partitions(conflicts.select(*CONFLICT_COLUMNS, batch), tables.conflicts_path, "batch_id")
+        overwrite_partitions(conflicts.select(*CONFLICT_COLUMNS, key, batch), tables.conflicts_path,
+                             "stream", "batch_id")
 
         # Step 3: materialise the new events before appending, so the anti
         # join is never re-evaluated against its own output.
@@ -174,11 +181,11 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         result = BatchResult(batch_id, seen.get["deliveries"], seen.get["rejected"],
                              conflicted.get["conflicts"], committed.get["committed"], tuple(dates))
         stats = spark.createDataFrame(
-            [(batch_id, result.deliveries, result.rejected, result.conflicts, result.committed,
-              stamp)],
-            "batch_id long, deliveries long, rejected long, conflicts long, committed long, "
-            "ingested_at timestamp")
-        overwrite_partitions(stats, tables.stats_path, "batch_id")
+            [(stream, batch_id, result.deliveries, result.rejected, result.conflicts,
+              result.committed, stamp)],
+            "stream string, batch_id long, deliveries long, rejected long, conflicts long, "
+            "committed long, ingested_at timestamp")
+        overwrite_partitions(stats, tables.stats_path, "stream", "batch_id")
         return result
     finally:
         decoded.unpersist()
@@ -197,11 +204,13 @@ def start_ingest(spark: SparkSession, messages: DataFrame, tables: IngestTables,
     twice.  ``prepare`` is applied to each micro-batch first (for instance to
     number the lines of a file source).
     """
+    stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if prepare is not None:
             batch = prepare(batch)
         ingest_batch(spark, batch, batch_id, tables, order=order,
-                     after_ledger_append=after_ledger_append)
+                     after_ledger_append=after_ledger_append, stream=stream)
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
