@@ -133,8 +133,8 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
     Quarantine and statistics rows are keyed by ``(stream, batch_id)``, so a
     retried batch replaces its own rows and a stream restarted under a new
     checkpoint (whose batch IDs start again at 0) keeps the older ones.
-    Counts and the touched dates are gathered by observations on the writes
-    the batch does anyway, so no extra pass over the batch is needed.
+    Delivery counts are observed on the quarantine write, which reads the
+    cached batch anyway.
     ``after_ledger_append`` is called between steps 3 and 4 (a hook for
     monitoring or fault injection).
     """
@@ -155,31 +155,27 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         ids = valid.select("event_id").distinct()
         known = tables.ledger(spark).join(ids, "event_id", "left_semi")
         first = first_deliveries(valid, order=order)
-        touched = Observation(f"dates-{batch_id}")
-        dated = valid.observe(touched, F.collect_set(utc_date("event_timestamp")).alias("dates"))
-        conflicted = Observation(f"conflicts-{batch_id}")
-        conflicts = conflicting_deliveries(dated, accepted_payloads(first, known)).observe(
-            conflicted, F.count(F.lit(1)).alias("conflicts"))
-        overwrite_partitions(conflicts.select(*CONFLICT_COLUMNS, key, batch), tables.conflicts_path,
-                             "stream", "batch_id")
+        conflicts = conflicting_deliveries(valid, accepted_payloads(first, known)).select(
+            *CONFLICT_COLUMNS, key, batch)
+        overwrite_partitions(conflicts, tables.conflicts_path, "stream", "batch_id")
+        n_conflicts = spark.read.schema(conflicts.schema).parquet(tables.conflicts_path).filter(
+            (F.col("stream") == stream) & (F.col("batch_id") == batch_id)).count()
 
         # Step 3: materialise the new events before appending, so the anti
         # join is never re-evaluated against its own output.
         fresh = new_events(first, known).select(
             *PAYLOAD_COLUMNS, F.lit(stamp).alias("ingested_at"),
             utc_date("event_timestamp").alias("event_date")).checkpoint(eager=True)
-        committed = Observation(f"committed-{batch_id}")
-        fresh.observe(committed, F.count(F.lit(1)).alias("committed")).write.mode("append") \
-            .partitionBy("event_date").parquet(tables.ledger_path)
+        fresh.write.mode("append").partitionBy("event_date").parquet(tables.ledger_path)
         if after_ledger_append is not None:
             after_ledger_append(batch_id)
 
         # Step 4: rebuild every date the batch touches, new events or not.
-        dates = sorted(touched.get["dates"] or [])
+        dates = sorted(r[0] for r in valid.select(utc_date("event_timestamp")).distinct().collect())
         refresh_rollup(spark, tables, dates)
 
         result = BatchResult(batch_id, seen.get["deliveries"], seen.get["rejected"],
-                             conflicted.get["conflicts"], committed.get["committed"], tuple(dates))
+                             n_conflicts, fresh.count(), tuple(dates))
         stats = spark.createDataFrame(
             [(stream, batch_id, result.deliveries, result.rejected, result.conflicts,
               result.committed, stamp)],
