@@ -136,3 +136,21 @@ def test_freshness_states(spark):
         "last_updated timestamp")
     got = [r.state for r in reports.freshness(df, "2026-03-09T00:00:00Z").collect()]
     assert got == ["no_data", "fresh", "stale"]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_events_as_order_messages_matches_sql(spark, tables):
+    from orderlens.plans import ingest
+    from tests.conftest import data_root
+    path = f"{data_root()}/{tables}"
+    assert_matches_sql(ingest.events_as_order_messages(spark, path),
+                       reference_sql("events_as_order_messages"), path)
+
+
+def test_events_as_order_messages_feed_the_ingest(spark, sf0001, scratch):
+    from orderlens.operators.orders import decode_orders
+    from orderlens.plans import ingest
+    ingest.events_as_order_messages(spark, sf0001, folder=f"{scratch}/messages")
+    decoded = decode_orders(spark.read.text(f"{scratch}/messages"))
+    assert decoded.count() == spark.read.parquet(f"{sf0001}/events.parquet").count()
+    assert decoded.filter("is_valid").count() > 0
