@@ -62,10 +62,20 @@ def sent_ids(send_log: DataFrame) -> DataFrame:
 
 
 def delivery_completeness(send_log: DataFrame, ledger: DataFrame, archive: DataFrame) -> DataFrame:
-    """Per run: distinct sent IDs, how many reached the ledger and the archive, and what is missing."""
+    """Per run: distinct sent IDs, how many reached the ledger and the archive, and what is missing.
+
+    Store IDs are first reduced to the sent ones (semi joins), so only those
+    are deduplicated and joined back.
+    """
     ids = sent_ids(send_log)
-    led = ledger.select(F.lower("event_id").alias("event_id")).distinct().withColumn("_l", F.lit(1))
-    arc = archive.select(F.lower("event_id").alias("event_id")).distinct().withColumn("_a", F.lit(1))
+    wanted = ids.select("event_id").distinct()
+
+    def held(store: DataFrame, flag: str) -> DataFrame:
+        keys = store.select(F.lower("event_id").alias("event_id"))
+        return keys.join(wanted, "event_id", "left_semi").distinct().withColumn(flag, F.lit(1))
+
+    led = held(ledger, "_l")
+    arc = held(archive, "_a")
     j = ids.join(led, "event_id", "left").join(arc, "event_id", "left")
     out = j.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("sent_ids"), F.count("_l").alias("in_ledger"),
