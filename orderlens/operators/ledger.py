@@ -58,15 +58,3 @@ def conflicting_deliveries(payloads: DataFrame, accepted: DataFrame) -> DataFram
         same = same & F.col(f"d.{c}").eqNullSafe(F.col(f"a.accepted_{c}"))
     return joined.filter(~same)
 
-
-def final_ledger(ledger: DataFrame, first: DataFrame) -> DataFrame:
-    """The ledger after ingest: every stored row plus the new events' payloads."""
-    return accepted_payloads(first, ledger)
-
-
-def batch_conflicts(payloads: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Conflicts of one batch of deliveries against the ledger and within the batch."""
-    first = first_deliveries(payloads)
-    ids = payloads.select("event_id").distinct()
-    known = ledger.join(ids, "event_id", "left_semi")
-    return conflicting_deliveries(payloads, accepted_payloads(first, known))

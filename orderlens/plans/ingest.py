@@ -14,12 +14,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.config import MINUTE
 from orderlens.operators import archive as archive_ops
 from orderlens.operators import delivery
 from orderlens.operators.ledger import accepted_payloads, conflicting_deliveries, first_deliveries, new_events
 from orderlens.operators.orders import decode_orders, decoded_payloads, payloads
-from orderlens.operators.rollups import window_rollup
 from orderlens.schemas import PAYLOAD_COLUMNS, ROLLUP_COLUMNS
 from orderlens.sources.publish import ledger_as_messages, order_json, publish_to_folder
 from orderlens.sources.tables import job_dir, read_table, read_topic, table_path
