@@ -133,8 +133,10 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
     Quarantine and statistics rows are keyed by ``(stream, batch_id)``, so a
     retried batch replaces its own rows and a stream restarted under a new
     checkpoint (whose batch IDs start again at 0) keeps the older ones.
-    Delivery counts are observed on the quarantine write, which reads the
-    cached batch anyway.
+    Delivery counts and the touched dates are observed on the quarantine
+    write, and the committed count on the ledger append; both writes read
+    materialised data with no shuffle below the observation, so it always
+    fires.
     ``after_ledger_append`` is called between steps 3 and 4 (a hook for
     monitoring or fault injection).
     """
@@ -145,8 +147,10 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         batch = F.lit(batch_id).cast("long").alias("batch_id")
         key = F.lit(stream).alias("stream")
         seen = Observation(f"deliveries-{batch_id}")
+        valid_date = F.when(F.col("is_valid"), utc_date("event_timestamp"))
         observed = decoded.observe(seen, F.count(F.lit(1)).alias("deliveries"),
-                                   F.count_if(~F.col("is_valid")).alias("rejected"))
+                                   F.count_if(~F.col("is_valid")).alias("rejected"),
+                                   F.collect_set(valid_date).alias("dates"))
         rejected = observed.filter(~F.col("is_valid")).select(*messages.columns, key, batch)
         overwrite_partitions(rejected, tables.rejected_path, "stream", "batch_id")
 
@@ -166,16 +170,18 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         fresh = new_events(first, known).select(
             *PAYLOAD_COLUMNS, F.lit(stamp).alias("ingested_at"),
             utc_date("event_timestamp").alias("event_date")).checkpoint(eager=True)
-        fresh.write.mode("append").partitionBy("event_date").parquet(tables.ledger_path)
+        committed = Observation(f"committed-{batch_id}")
+        fresh.observe(committed, F.count(F.lit(1)).alias("committed")).write.mode("append") \
+            .partitionBy("event_date").parquet(tables.ledger_path)
         if after_ledger_append is not None:
             after_ledger_append(batch_id)
 
         # Step 4: rebuild every date the batch touches, new events or not.
-        dates = sorted(r[0] for r in valid.select(utc_date("event_timestamp")).distinct().collect())
+        dates = sorted(seen.get["dates"])
         refresh_rollup(spark, tables, dates)
 
         result = BatchResult(batch_id, seen.get["deliveries"], seen.get["rejected"],
-                             n_conflicts, fresh.count(), tuple(dates))
+                             n_conflicts, committed.get["committed"], tuple(dates))
         stats = spark.createDataFrame(
             [(stream, batch_id, result.deliveries, result.rejected, result.conflicts,
               result.committed, stamp)],
