@@ -134,6 +134,21 @@ def anomaly_page(spark: SparkSession, tables: str, start: str = REPORT_START, en
         F.lit(last_run).cast("timestamp").alias("last_successful_run"), "has_more")
 
 
+def verdict_status_by_version(spark: SparkSession, tables: str, start: str = REPORT_START,
+                              end: str = REPORT_END) -> DataFrame:
+    """Verdict counts per detector version, detector and status over a range.
+
+    Compares a candidate detector version with the active one before the
+    heartbeat is switched to it.
+    """
+    rng = TimeRange.of(start, end)
+    verdicts = read_table(spark, tables, "verdict_history").filter(rng.contains("window_start"))
+    return verdicts.groupBy("detector_version", "detector", "status").agg(
+        F.count(F.lit(1)).alias("verdicts"),
+        F.count_if(F.col("first_flagged_at").isNotNull()).alias("ever_flagged"),
+        F.avg("observed_value").alias("mean_observed"))
+
+
 def _health(spark: SparkSession, tables: str, start: str, end: str, now: str) -> dict:
     heartbeat = read_table(spark, tables, "detector_heartbeat")
     try:

@@ -99,30 +99,40 @@ def window_page(spark: SparkSession, tables: str, start: str = REPORT_START,
     return reports.window_page(rollup, rng, "all", None, limit, offset)
 
 
-def busiest_product(ledger: DataFrame) -> str | None:
-    """The product with the most events, ties to the smallest value.
+def busiest_value(ledger: DataFrame, dimension: str) -> str | None:
+    """The value of ``dimension`` with the most events, ties to the smallest value.
 
     Only the single winning value reaches the driver.
     """
-    top = (ledger.groupBy("product").count()
-           .orderBy(F.col("count").desc(), F.col("product").asc()).limit(1).collect())
-    return top[0]["product"] if top else None
+    top = (ledger.groupBy(dimension).count()
+           .orderBy(F.col("count").desc(), F.col(dimension).asc()).limit(1).collect())
+    return top[0][dimension] if top else None
 
 
-def hot_product_window_page(spark: SparkSession, tables: str, start: str = REPORT_START,
-                            end: str = REPORT_END, limit: int = 200, offset: int = 0) -> DataFrame:
-    """Minute windows of the busiest product over a range, newest first."""
+def _busiest_window_page(spark, tables, dimension, start, end, limit, offset) -> DataFrame:
     rng = TimeRange.of(start, end)
     ledger = read_table(spark, tables, "ledger_events")
-    product = busiest_product(ledger)
+    value = busiest_value(ledger, dimension)
     events = ledger.filter(rng.contains("event_timestamp"))
-    if product is not None:
-        events = events.filter(F.col("product") == F.lit(product))
-    rollup = window_rollup(events, MINUTE, dimensions=("product",), overall=False)
-    if product is None:
+    if value is not None:
+        events = events.filter(F.col(dimension) == F.lit(value))
+    rollup = window_rollup(events, MINUTE, dimensions=(dimension,), overall=False)
+    if value is None:
         rollup = rollup.limit(0)
-        product = ""
-    return reports.window_page(rollup, rng, "product", product, limit, offset)
+        value = ""
+    return reports.window_page(rollup, rng, dimension, value, limit, offset)
+
+
+def hot_product_window_page(spark: SparkSession, tables: str, start: str = REPORT_START,
+                            end: str = REPORT_END, limit: int = 200, offset: int = 0) -> DataFrame:
+    """Minute windows of the busiest product over a range, newest first."""
+    return _busiest_window_page(spark, tables, "product", start, end, limit, offset)
+
+
+def hot_category_window_page(spark: SparkSession, tables: str, start: str = REPORT_START,
+                             end: str = REPORT_END, limit: int = 200, offset: int = 0) -> DataFrame:
+    """Minute windows of the busiest category over a range, newest first."""
+    return _busiest_window_page(spark, tables, "category", start, end, limit, offset)
 
 
 def revenue_series(spark: SparkSession, tables: str, start: str = REPORT_START,

@@ -16,7 +16,7 @@ from tests.oracle import assert_matches_sql
 REPORTING_JOBS = [
     "minute_rollup", "hourly_rollup", "range_summary", "category_breakdown",
     "top_products_by_revenue", "product_breakdown_page", "window_page",
-    "hot_product_window_page", "revenue_series", "outcome_mix", "freshness_status",
+    "hot_product_window_page", "hot_category_window_page", "revenue_series", "outcome_mix", "freshness_status",
     "daily_kpis", "dimension_totals",
 ]
 
