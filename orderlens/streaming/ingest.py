@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -119,7 +119,13 @@ def refresh_rollup(spark: SparkSession, tables: IngestTables, dates: list[date])
     """Recompute the rollup partitions of ``dates`` from the ledger and replace them."""
     if not dates:
         return
-    events = tables.ledger(spark).filter(F.col("event_date").isin(dates))
+    # The event-time bounds let the scan of an unpartitioned base snapshot skip
+    # row groups by their statistics; the date list prunes appended partitions.
+    low = datetime.combine(min(dates), time.min, timezone.utc)
+    high = datetime.combine(max(dates), time.min, timezone.utc) + timedelta(days=1)
+    events = tables.ledger(spark).filter(
+        (F.col("event_timestamp") >= F.lit(low)) & (F.col("event_timestamp") < F.lit(high))
+        & F.col("event_date").isin(dates))
     store_rollup(window_rollup(events, MINUTE), tables.rollup_path)
 
 
