@@ -101,8 +101,8 @@ def paginate(df: DataFrame, order: Sequence[Column], limit: int, offset: int = 0
     rows per partition ever move.  ``order`` must be total for stable pages.
     """
     check_page(limit, offset)
-    page = df.orderBy(*order).offset(offset).limit(limit + 1) if offset else \
-        df.orderBy(*order).limit(limit + 1)
+    ordered = df.orderBy(*order)
+    page = (ordered.offset(offset) if offset else ordered).limit(limit + 1)
     pos = F.row_number().over(Window.orderBy(*order))
     page = page.withColumn("_pos", pos)
     page = page.withColumn("has_more", F.max("_pos").over(Window.partitionBy()) > limit)

@@ -226,28 +226,28 @@ def dashboard_snapshot(spark: SparkSession, tables: str, start: str = REPORT_STA
 
 
 def start_detection_on_clock(spark: SparkSession, tables: str, ticks: int = 1,
-                             every: str = "30 seconds", first_now: str = RUN_AT,
-                             root: str | None = None) -> DataFrame:
+                             every_seconds: int = 30, first_now: str = RUN_AT,
+                             root: str | None = None, grace_seconds: int = 300) -> DataFrame:
     """Run the detection job as a clock-driven stream for ``ticks`` ticks; return the verdicts.
 
-    Tick ``i`` runs at ``first_now + i * every``, re-reading the ledger each
-    time, so events that land between ticks are scored by the next one.
+    Tick ``i`` runs at ``first_now + i * every_seconds``, re-reading the
+    ledger each time, so events that land between ticks are scored by the
+    next one.  The wait gives up after the ticks' time plus
+    ``grace_seconds``.
     """
     path = root or job_dir(spark, "detection-clock")
     store = VerdictStore(path).create(spark, read_table(spark, tables, "verdict_history"))
-    seconds = int(every.split()[0])
     start_at = instant(first_now)
     query = start_detection(
-        spark, lambda: _ledger(spark, tables), store, f"{path}/_checkpoint", every,
-        clock=lambda batch_id: start_at + timedelta(seconds=seconds * batch_id))
+        spark, lambda: _ledger(spark, tables), store, f"{path}/_checkpoint", f"{every_seconds} seconds",
+        clock=lambda batch_id: start_at + timedelta(seconds=every_seconds * batch_id))
+    deadline = time.monotonic() + ticks * every_seconds + grace_seconds
     try:
-        while True:
-            progress = query.recentProgress
-            done = sum(1 for p in progress if p.get("batchId") is not None and p.get("numInputRows") is not None)
+        while sum(1 for p in query.recentProgress if p.get("batchId") is not None) < ticks:
             if query.exception() is not None:
                 raise query.exception()
-            if done >= ticks:
-                break
+            if time.monotonic() > deadline:
+                raise TimeoutError("detection stream did not complete its ticks in time")
             time.sleep(0.5)
     finally:
         query.stop()

@@ -81,6 +81,6 @@ def test_dashboard_snapshot_equals_its_parts(spark, sf001):
 
 
 def test_detection_on_the_clock_first_tick_equals_one_run(spark, sf0001):
-    ticked = detection.start_detection_on_clock(spark, sf0001, ticks=1, every="2 seconds")
+    ticked = detection.start_detection_on_clock(spark, sf0001, ticks=1, every_seconds=2)
     once = detection.run_anomaly_detection(spark, sf0001)
     assert ticked.exceptAll(once).count() == 0 and once.exceptAll(ticked).count() == 0
