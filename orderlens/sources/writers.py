@@ -7,7 +7,7 @@ it recomputed and nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.rollups import with_window_date
 
@@ -21,3 +21,21 @@ def overwrite_partitions(df: DataFrame, path: str, *partitions: str) -> None:
 def store_rollup(rollup: DataFrame, path: str) -> None:
     """Store a rollup partitioned by window date, replacing only the dates it holds."""
     overwrite_partitions(with_window_date(rollup), path, "window_date")
+
+
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Materialise ``df`` at ``path`` (replacing an earlier attempt) and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but into a folder the caller owns
+    and removes with :func:`remove_staged` once it is consumed, so a long
+    running stream does not accumulate one checkpoint per batch.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a folder written by :func:`stage` in the same run."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

@@ -20,7 +20,7 @@ from orderlens.config import DetectorConfig, HorizonConfig
 from orderlens.functions.time import instant, utc_date
 from orderlens.operators.detection import fresh_verdicts, horizon, merge_checks
 from orderlens.schemas import HEARTBEAT, VERDICT, VERDICT_COLUMNS
-from orderlens.sources.writers import overwrite_partitions
+from orderlens.sources.writers import overwrite_partitions, remove_staged, stage
 
 
 @dataclass(frozen=True)
@@ -59,9 +59,11 @@ def run_detection(spark: SparkSession, ledger: DataFrame, store: VerdictStore, n
     stored = spark.read.parquet(store.verdicts_path).filter(F.col("window_date").isin(days))
     fresh = fresh_verdicts(ledger, now, 60, config, horizon_config)
     # Materialise the merge before it overwrites the partitions it reads.
-    merged = merge_checks(stored, fresh, now).withColumn(
-        "window_date", utc_date("window_start")).checkpoint(eager=True)
+    staging = f"{store.root}/_staging/run"
+    merged = stage(spark, merge_checks(stored, fresh, now).withColumn(
+        "window_date", utc_date("window_start")), staging)
     overwrite_partitions(merged, store.verdicts_path, "window_date")
+    remove_staged(spark, staging)
     spark.createDataFrame([(now, config.version)], HEARTBEAT).coalesce(1).write.mode("overwrite") \
         .parquet(store.heartbeat_path)
 

@@ -6,7 +6,7 @@ or replayed under a replaced checkpoint, converges to the same tables:
 
 1. decode and validate; quarantine rejected deliveries under the batch ID;
 2. look up the batch's IDs in the ledger and quarantine conflicting payloads;
-3. checkpoint the new events, stamp ``ingested_at`` and append them to the
+3. stage the new events, stamp ``ingested_at`` and append them to the
    ledger, partitioned by event date (a retried batch finds nothing new);
 4. rebuild the rollup partitions of every date that holds a valid event of
    the batch, from the ledger, with ``updated_at`` the latest ``ingested_at``
@@ -36,7 +36,7 @@ from orderlens.operators.ledger import (
 from orderlens.operators.orders import decode_orders, payloads
 from orderlens.operators.rollups import window_rollup
 from orderlens.schemas import LEDGER, PAYLOAD_COLUMNS
-from orderlens.sources.writers import overwrite_partitions, store_rollup
+from orderlens.sources.writers import overwrite_partitions, remove_staged, stage, store_rollup
 
 LEDGER_STORED = T.StructType(LEDGER.fields + [T.StructField("event_date", T.DateType())])
 CONFLICT_COLUMNS = (
@@ -173,12 +173,14 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
 
         # Step 3: materialise the new events before appending, so the anti
         # join is never re-evaluated against its own output.
-        fresh = new_events(first, known).select(
+        staging = f"{tables.root}/_staging/{stream}-{batch_id}"
+        fresh = stage(spark, new_events(first, known).select(
             *PAYLOAD_COLUMNS, F.lit(stamp).alias("ingested_at"),
-            utc_date("event_timestamp").alias("event_date")).checkpoint(eager=True)
+            utc_date("event_timestamp").alias("event_date")), staging)
         committed = Observation(f"committed-{batch_id}")
         fresh.observe(committed, F.count(F.lit(1)).alias("committed")).write.mode("append") \
             .partitionBy("event_date").parquet(tables.ledger_path)
+        remove_staged(spark, staging)
         if after_ledger_append is not None:
             after_ledger_append(batch_id)
 
