@@ -41,14 +41,16 @@ def backfill(spark: SparkSession, tables: str, root: str | None = None, seed: bo
     ``root``, the rollup partitions of every touched date are rebuilt, and
     rejected and conflicting deliveries are quarantined.  With ``seed`` the
     rollup of the stored ledger is built first, so the stored rollup covers
-    every date.
+    every date and only touched windows are recomputed; without it, touched
+    dates are rebuilt whole.
     """
     store = IngestTables(root or job_dir(spark, "ingest"), table_path(tables, "ledger_events"))
     store.create(spark)
     if seed:
         seed_rollup(spark, store)
     ingest_batch(spark, read_topic(spark, tables), 0, store,
-                 ingested_at=ingested_at or datetime.now(timezone.utc))
+                 ingested_at=ingested_at or datetime.now(timezone.utc),
+                 rollup="windows" if seed else "dates")
     return store
 
 

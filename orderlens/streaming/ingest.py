@@ -8,9 +8,10 @@ or replayed under a replaced checkpoint, converges to the same tables:
 2. look up the batch's IDs in the ledger and quarantine conflicting payloads;
 3. stage the new events, stamp ``ingested_at`` and append them to the
    ledger, partitioned by event date (a retried batch finds nothing new);
-4. rebuild the rollup partitions of every date that holds a valid event of
-   the batch, from the ledger, with ``updated_at`` the latest ``ingested_at``
-   (so a replay leaves it unchanged).
+4. recompute, from the ledger, every rollup window that holds a valid event
+   of the batch, with ``updated_at`` the latest ``ingested_at`` (so a replay
+   leaves it unchanged), and replace the touched date partitions from a
+   fully staged copy.
 
 There is no watermark: late events revise their window whatever their age.
 """
@@ -29,14 +30,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.config import MINUTE
-from orderlens.functions.time import utc_date
+from orderlens.functions.time import floor_time, utc_date
 from orderlens.operators.ledger import (
     DELIVERY_ORDER, accepted_payloads, conflicting_deliveries, first_deliveries, new_events,
 )
 from orderlens.operators.orders import decode_orders, payloads
 from orderlens.operators.rollups import window_rollup
 from orderlens.schemas import LEDGER, PAYLOAD_COLUMNS
-from orderlens.sources.writers import overwrite_partitions, remove_staged, stage, store_rollup
+from orderlens.operators.rollups import with_window_date
+from orderlens.sources.writers import (
+    committed, overwrite_partitions, path_exists, remove_staged, stage, store_rollup,
+)
 
 LEDGER_STORED = T.StructType(LEDGER.fields + [T.StructField("event_date", T.DateType())])
 CONFLICT_COLUMNS = (
@@ -129,11 +133,66 @@ def refresh_rollup(spark: SparkSession, tables: IngestTables, dates: list[date])
     store_rollup(window_rollup(events, MINUTE), tables.rollup_path)
 
 
+# Touched minutes are merged into at most this many event-time ranges for the
+# pushed-down ledger filter; beyond it, one range from first to last is used.
+MAX_PUSHED_RANGES = 64
+
+
+def _minute_ranges(minutes: list[datetime]) -> list[tuple[datetime, datetime]]:
+    """Consecutive minutes merged into half-open ranges."""
+    ranges: list[list[datetime]] = []
+    step = timedelta(seconds=MINUTE)
+    for m in minutes:
+        if ranges and ranges[-1][1] == m:
+            ranges[-1][1] = m + step
+        else:
+            ranges.append([m, m + step])
+    if len(ranges) > MAX_PUSHED_RANGES:
+        return [(ranges[0][0], ranges[-1][1])]
+    return [(a, b) for a, b in ranges]
+
+
+def refresh_windows(spark: SparkSession, tables: IngestTables, minutes: list[datetime], key: str) -> None:
+    """Recompute the touched minute windows from the ledger and replace their date partitions.
+
+    Only the ledger rows of the touched windows are aggregated, read through
+    event-time ranges that the parquet scan can use to skip files and row
+    groups.  The new content of each touched date partition (its untouched
+    rows plus the recomputed windows) is staged completely before any
+    partition is replaced: a retry after a crash while staging recomputes
+    it, and a retry after a crash while replacing re-applies the staged
+    content, so partitions are never lost half-way.  Needs a rollup that
+    already covers the ledger (see :func:`seed_rollup`).
+    """
+    if not minutes:
+        return
+    minutes = [m.astimezone(timezone.utc) if m.tzinfo else m.replace(tzinfo=timezone.utc) for m in minutes]
+    staging = f"{tables.root}/_staging/rollup-{key}"
+    if not committed(spark, staging):
+        dates = sorted({m.date() for m in minutes})
+        in_ranges = F.lit(False)
+        for low, high in _minute_ranges(minutes):
+            in_ranges = in_ranges | ((F.col("event_timestamp") >= F.lit(low)) & (F.col("event_timestamp") < F.lit(high)))
+        touched = spark.createDataFrame([(m,) for m in minutes], "window_start timestamp")
+        events = tables.ledger(spark).filter(in_ranges & F.col("event_date").isin(dates))
+        recomputed = window_rollup(events.join(
+            touched.withColumnRenamed("window_start", "_w"),
+            floor_time("event_timestamp", MINUTE) == F.col("_w"), "left_semi"), MINUTE)
+        parts = with_window_date(recomputed)
+        if path_exists(spark, tables.rollup_path):
+            stored = spark.read.parquet(tables.rollup_path).filter(F.col("window_date").isin(dates))
+            parts = stored.join(touched, "window_start", "left_anti").unionByName(parts)
+        parts.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    overwrite_partitions(staged, tables.rollup_path, "window_date")
+    remove_staged(spark, staging)
+
+
 def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables: IngestTables,
                  ingested_at: datetime | None = None,
                  order: tuple[str, ...] = DELIVERY_ORDER,
                  after_ledger_append: Callable[[int], None] | None = None,
-                 stream: str = "batch") -> BatchResult:
+                 stream: str = "batch", rollup: str = "windows") -> BatchResult:
     """Ingest one batch of topic messages; safe to retry with the same ``batch_id``.
 
     Quarantine and statistics rows are keyed by ``(stream, batch_id)``, so a
@@ -144,8 +203,12 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
     materialised data with no shuffle below the observation, so it always
     fires.
     ``after_ledger_append`` is called between steps 3 and 4 (a hook for
-    monitoring or fault injection).
+    monitoring or fault injection).  ``rollup`` chooses step 4: ``windows``
+    (the default; needs a rollup that already covers the ledger, see
+    :func:`seed_rollup`) or ``dates``, which rebuilds whole dates.
     """
+    if rollup not in ("windows", "dates"):
+        raise ValueError("rollup must be 'windows' or 'dates'")
     stamp = ingested_at or datetime.now(timezone.utc)
     decoded = decode_orders(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -154,9 +217,11 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         key = F.lit(stream).alias("stream")
         seen = Observation(f"deliveries-{batch_id}")
         valid_date = F.when(F.col("is_valid"), utc_date("event_timestamp"))
+        valid_minute = F.when(F.col("is_valid"), floor_time("event_timestamp", MINUTE))
         observed = decoded.observe(seen, F.count(F.lit(1)).alias("deliveries"),
                                    F.count_if(~F.col("is_valid")).alias("rejected"),
-                                   F.collect_set(valid_date).alias("dates"))
+                                   F.collect_set(valid_date).alias("dates"),
+                                   F.collect_set(valid_minute).alias("minutes"))
         rejected = observed.filter(~F.col("is_valid")).select(*messages.columns, key, batch)
         overwrite_partitions(rejected, tables.rejected_path, "stream", "batch_id")
 
@@ -184,9 +249,12 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         if after_ledger_append is not None:
             after_ledger_append(batch_id)
 
-        # Step 4: rebuild every date the batch touches, new events or not.
+        # Step 4: recompute every window the batch touches, new events or not.
         dates = sorted(seen.get["dates"])
-        refresh_rollup(spark, tables, dates)
+        if rollup == "windows":
+            refresh_windows(spark, tables, sorted(seen.get["minutes"]), f"{stream}-{batch_id}")
+        else:
+            refresh_rollup(spark, tables, dates)
 
         result = BatchResult(batch_id, seen.get["deliveries"], seen.get["rejected"],
                              n_conflicts, committed.get["committed"], tuple(dates))
@@ -205,7 +273,8 @@ def start_ingest(spark: SparkSession, messages: DataFrame, tables: IngestTables,
                  trigger: dict | None = None,
                  order: tuple[str, ...] = DELIVERY_ORDER,
                  after_ledger_append: Callable[[int], None] | None = None,
-                 prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+                 prepare: Callable[[DataFrame], DataFrame] | None = None,
+                 rollup: str = "windows") -> StreamingQuery:
     """Run :func:`ingest_batch` on every micro-batch of a streaming topic.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default every 10
@@ -220,7 +289,7 @@ def start_ingest(spark: SparkSession, messages: DataFrame, tables: IngestTables,
         if prepare is not None:
             batch = prepare(batch)
         ingest_batch(spark, batch, batch_id, tables, order=order,
-                     after_ledger_append=after_ledger_append, stream=stream)
+                     after_ledger_append=after_ledger_append, stream=stream, rollup=rollup)
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))

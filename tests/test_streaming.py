@@ -149,3 +149,28 @@ def test_line_files_keep_line_order(spark, scratch):
     q.awaitTermination()
     assert [(r.status) for r in store.ledger(spark).collect()] == ["failed"]
     assert spark.read.parquet(store.conflicts_path).count() == 1
+
+
+def test_crash_while_replacing_rollup_partitions_heals_from_staging(spark, scratch, monkeypatch):
+    import orderlens.streaming.ingest as ingest_module
+
+    store = _store(spark, scratch)
+    ingest_batch(spark, messages(spark, first_batch()), 0, store)
+    real = ingest_module.overwrite_partitions
+    calls = {"n": 0}
+
+    def crash_on_rollup(df, path, *parts):
+        if path == store.rollup_path:
+            calls["n"] += 1
+            raise RuntimeError("made-up crash while replacing partitions")
+        return real(df, path, *parts)
+
+    late = [order(event_id="7b8c9d0e-1f2a-4b3c-8d4e-6f7a8b9c0d1e", ts="2026-09-25T12:00:40Z")]
+    monkeypatch.setattr(ingest_module, "overwrite_partitions", crash_on_rollup)
+    with pytest.raises(RuntimeError):
+        ingest_batch(spark, messages(spark, late, 50), 1, store)
+    monkeypatch.setattr(ingest_module, "overwrite_partitions", real)
+    ingest_batch(spark, messages(spark, late, 50), 1, store)
+    assert calls["n"] == 1
+    assert reconcile(store.ledger(spark), store.rollup(spark).drop("window_date")).count() == 0
+    assert overall(spark, store)[0][1] == 3
