@@ -56,6 +56,12 @@ def reconcile(ledger: DataFrame, stored: DataFrame, grain_seconds: int = MINUTE)
     return diff_rollups(recompute_rollup(ledger, grain_seconds), stored)
 
 
+def events_in_manifest(table: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose lower-cased ID is in ``manifest`` (a semi join)."""
+    ids = manifest.select(F.lower("event_id").alias("_id")).distinct()
+    return table.join(ids, F.lower(table["event_id"]) == ids["_id"], "left_semi")
+
+
 def sent_ids(send_log: DataFrame) -> DataFrame:
     """Distinct lower-cased IDs per producer run; resends count once."""
     return send_log.select("run_id", F.lower("event_id").alias("event_id")).distinct()

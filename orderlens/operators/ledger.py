@@ -34,6 +34,20 @@ def first_deliveries(payloads: DataFrame, order: tuple[str, ...] = DELIVERY_ORDE
     )
 
 
+def distinct_events(payloads: DataFrame) -> DataFrame:
+    """Repeated deliveries of the same payload collapsed to one row per payload."""
+    return payloads.select(*PAYLOAD_COLUMNS).distinct()
+
+
+def known_payloads(ledger: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored payloads of the IDs in ``batch`` (a semi join on the ID).
+
+    When the batch is small, adaptive execution broadcasts its IDs after
+    measuring them, so the ledger is scanned but never shuffled.
+    """
+    return ledger.join(batch.select("event_id").distinct(), "event_id", "left_semi")
+
+
 def new_events(first: DataFrame, ledger: DataFrame) -> DataFrame:
     """Events whose ID the ledger does not hold yet (anti join on the ID)."""
     return first.join(ledger.select("event_id"), "event_id", "left_anti")

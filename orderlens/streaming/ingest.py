@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.config import MINUTE
 from orderlens.functions.time import floor_time, utc_date
 from orderlens.operators.ledger import (
-    DELIVERY_ORDER, accepted_payloads, conflicting_deliveries, first_deliveries, new_events,
+    DELIVERY_ORDER, accepted_payloads, conflicting_deliveries, first_deliveries, known_payloads, new_events,
 )
 from orderlens.operators.orders import decode_orders, payloads
 from orderlens.operators.rollups import window_rollup
@@ -227,8 +227,7 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
 
         # Step 2: conflicts against the stored payloads of the batch's IDs.
         valid = payloads(decoded.filter("is_valid"), keep=order)
-        ids = valid.select("event_id").distinct()
-        known = tables.ledger(spark).join(ids, "event_id", "left_semi")
+        known = known_payloads(tables.ledger(spark), valid)
         first = first_deliveries(valid, order=order)
         conflicts = conflicting_deliveries(valid, accepted_payloads(first, known)).select(
             *CONFLICT_COLUMNS, key, batch)

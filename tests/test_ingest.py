@@ -137,3 +137,20 @@ def test_decode_edge_cases(spark):
         True, False, False, False, False, True, False, False, False, False, False, False, False,
         False, True]
     assert _utc(got[0].event_timestamp) == dt.datetime(2026, 3, 1, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def test_small_ledger_helpers(spark):
+    from orderlens.operators.audit import events_in_manifest
+    from orderlens.operators.ledger import distinct_events, known_payloads
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    ddl = ("event_id string, event_timestamp timestamp, product string, category string, status string, "
+           "total_amount decimal(12,2)")
+    ledger = spark.createDataFrame([("a", t, "p", "c", "completed", Decimal("1.00")),
+                                    ("b", t, "p", "c", "failed", Decimal("2.00"))], ddl)
+    batch = spark.createDataFrame([("a", t, "p", "c", "completed", Decimal("1.00")),
+                                   ("a", t, "p", "c", "completed", Decimal("1.00")),
+                                   ("z", t, "p", "c", "pending", Decimal("3.00"))], ddl)
+    assert [r.event_id for r in known_payloads(ledger, batch).collect()] == ["a"]
+    assert distinct_events(batch).count() == 2
+    manifest = spark.createDataFrame([("B",), ("q",)], "event_id string")
+    assert [r.event_id for r in events_in_manifest(ledger, manifest).collect()] == ["b"]
