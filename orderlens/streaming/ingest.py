@@ -136,6 +136,9 @@ def refresh_rollup(spark: SparkSession, tables: IngestTables, dates: list[date])
 # Touched minutes are merged into at most this many event-time ranges for the
 # pushed-down ledger filter; beyond it, one range from first to last is used.
 MAX_PUSHED_RANGES = 64
+# When a batch touches more than this share of the minutes of its dates,
+# rebuilding those dates whole is cheaper than merging windows (and as exact).
+DENSE_SHARE = 0.25
 
 
 def _minute_ranges(minutes: list[datetime]) -> list[tuple[datetime, datetime]]:
@@ -205,7 +208,9 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
     ``after_ledger_append`` is called between steps 3 and 4 (a hook for
     monitoring or fault injection).  ``rollup`` chooses step 4: ``windows``
     (the default; needs a rollup that already covers the ledger, see
-    :func:`seed_rollup`) or ``dates``, which rebuilds whole dates.
+    :func:`seed_rollup`) recomputes the touched windows, unless they are a
+    large share of their dates' minutes, when whole dates are rebuilt;
+    ``dates`` always rebuilds whole dates.
     """
     if rollup not in ("windows", "dates"):
         raise ValueError("rollup must be 'windows' or 'dates'")
@@ -250,8 +255,9 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
 
         # Step 4: recompute every window the batch touches, new events or not.
         dates = sorted(seen.get["dates"])
-        if rollup == "windows":
-            refresh_windows(spark, tables, sorted(seen.get["minutes"]), f"{stream}-{batch_id}")
+        minutes = sorted(seen.get["minutes"])
+        if rollup == "windows" and len(minutes) <= DENSE_SHARE * len(dates) * (86400 // MINUTE):
+            refresh_windows(spark, tables, minutes, f"{stream}-{batch_id}")
         else:
             refresh_rollup(spark, tables, dates)
 
