@@ -20,7 +20,7 @@ from orderlens.config import DetectorConfig, HorizonConfig
 from orderlens.functions.time import instant, utc_date
 from orderlens.operators.detection import fresh_verdicts, horizon, merge_checks
 from orderlens.schemas import HEARTBEAT, VERDICT, VERDICT_COLUMNS
-from orderlens.sources.writers import overwrite_partitions, remove_staged, stage
+from orderlens.sources.writers import overwrite_partitions, path_exists, remove_staged, stage
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,9 @@ class VerdictStore:
         return f"{self.root}/heartbeat"
 
     def create(self, spark: SparkSession, initial: DataFrame | None = None) -> "VerdictStore":
-        """Create the verdict table, optionally from existing verdicts."""
+        """Create the verdict table, optionally from existing verdicts; an existing table is kept."""
+        if path_exists(spark, self.verdicts_path):
+            return self
         rows = initial.select(*VERDICT_COLUMNS) if initial is not None else spark.createDataFrame([], VERDICT)
         rows.withColumn("window_date", utc_date("window_start")).write.mode("append") \
             .partitionBy("window_date").parquet(self.verdicts_path)

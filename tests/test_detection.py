@@ -196,3 +196,11 @@ def test_missing_heartbeat_is_an_error(spark):
     empty = spark.createDataFrame([], "last_successful_run timestamp, detector_version string")
     with pytest.raises(RuntimeError):
         det.active_checks(spark.createDataFrame([], VERDICT), empty)
+
+
+def test_verdict_store_is_created_once(spark, scratch):
+    from orderlens.streaming.detection import VerdictStore
+    initial = spark.createDataFrame([_verdict(T12, "normal")], VERDICT)
+    store = VerdictStore(f"{scratch}/v").create(spark, initial)
+    store.create(spark, initial)
+    assert store.verdicts(spark).count() == 1
