@@ -41,3 +41,17 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_message_is_parsed_once(spark, sf001):
     plan = _plan(reporting.top_products_from_messages(spark, sf001))
     assert plan.count("from_json(") == 1
+
+
+def test_stored_rollup_range_prunes_date_partitions(spark, sf001, scratch):
+    from orderlens.functions.time import TimeRange
+    from orderlens.operators import reports
+    from orderlens.operators.rollups import window_rollup
+    from orderlens.sources.tables import read_table
+    from orderlens.sources.writers import store_rollup
+    store_rollup(window_rollup(read_table(spark, sf001, "ledger_events"), 60), f"{scratch}/rollup")
+    stored = spark.read.parquet(f"{scratch}/rollup")
+    rng = TimeRange.of("2026-03-08T00:00:00Z", "2026-03-09T00:00:00Z")
+    plan = _plan(reports.range_summary(stored, rng))
+    assert "PartitionFilters: [isnotnull(window_date" in plan
+    assert "window_date#" in plan and ">= 2026-03-08" in plan
