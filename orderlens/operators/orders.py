@@ -57,3 +57,14 @@ def decoded_payloads(messages: DataFrame) -> DataFrame:
     decoded = decode_orders(messages)
     valid = decoded.filter(F.col("is_valid"))
     return payloads(valid, keep=("published_at", "msg_partition", "msg_offset"))
+
+
+def distinct_deliveries(decoded: DataFrame, *columns: str) -> DataFrame:
+    """Decoded messages narrowed to ``columns`` (plus the message key), copies collapsed.
+
+    A repeated read of the same offset is a whole-row copy, so its decoded
+    projection is equal too; deduplicating the narrow projection moves only
+    the needed columns through the shuffle, never the raw message text.
+    """
+    key = ["msg_partition", "msg_offset"]
+    return decoded.select(*key, *[c for c in columns if c not in key]).distinct()

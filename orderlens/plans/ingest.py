@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import archive as archive_ops
 from orderlens.operators import delivery
 from orderlens.operators.ledger import accepted_payloads, conflicting_deliveries, first_deliveries, new_events
-from orderlens.operators.orders import decode_orders, decoded_payloads, payloads
+from orderlens.operators.orders import decode_orders, decoded_payloads, distinct_deliveries, payloads
 from orderlens.schemas import PAYLOAD_COLUMNS, ROLLUP_COLUMNS
 from orderlens.sources.publish import ledger_as_messages, order_json, publish_to_folder
 from orderlens.sources.tables import job_dir, read_table, read_topic, table_path
@@ -71,9 +71,18 @@ def new_events_for_ledger(spark: SparkSession, tables: str) -> DataFrame:
     return fresh.select(*PAYLOAD_COLUMNS, "first_published_at")
 
 
+ORDER = ("published_at", "msg_partition", "msg_offset")
+
+
+def _decoded(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """The topic decoded and narrowed to ``columns``, repeated reads of a message collapsed."""
+    return distinct_deliveries(decode_orders(read_topic(spark, tables, distinct=False)), *columns)
+
+
 def conflicting_deliveries_job(spark: SparkSession, tables: str) -> DataFrame:
     """Valid deliveries whose payload contradicts the accepted payload of their ID."""
-    valid = decoded_payloads(read_topic(spark, tables))
+    valid = distinct_deliveries(decoded_payloads(read_topic(spark, tables, distinct=False)),
+                                *PAYLOAD_COLUMNS, *ORDER)
     accepted = accepted_payloads(first_deliveries(valid), _ledger(spark, tables))
     return conflicting_deliveries(valid, accepted).select(
         "msg_partition", "msg_offset", "event_id", "event_timestamp", "status", "total_amount",
@@ -106,12 +115,13 @@ def archive_raw_orders(spark: SparkSession, tables: str, root: str | None = None
 
 def redelivery_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per publish day, how many valid deliveries repeated an already delivered event."""
-    return delivery.redelivery_profile(decode_orders(read_topic(spark, tables)))
+    return delivery.redelivery_profile(_decoded(spark, tables, "published_at", "is_valid", *PAYLOAD_COLUMNS))
 
 
 def hourly_ingest_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per publish hour: deliveries, rejected, newly committed events and conflicts."""
-    return delivery.hourly_ingest_stats(decode_orders(read_topic(spark, tables)), _ledger(spark, tables))
+    decoded = _decoded(spark, tables, "published_at", "is_valid", *PAYLOAD_COLUMNS)
+    return delivery.hourly_ingest_stats(decoded, _ledger(spark, tables))
 
 
 def late_revised_windows(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,7 +16,7 @@ from orderlens.config import DAY, HOUR, MINUTE
 from orderlens.functions.time import TimeRange, utc_date
 from orderlens.operators import reports
 from orderlens.operators.ledger import first_deliveries
-from orderlens.operators.orders import decode_orders, decoded_payloads
+from orderlens.operators.orders import decode_orders, decoded_payloads, distinct_deliveries
 from orderlens.operators.rollups import order_metrics, window_rollup
 from orderlens.schemas import REVENUE, ROLLUP_COLUMNS, WIRE_ORDER
 from orderlens.sources.tables import job_dir, read_table, read_topic
@@ -35,9 +35,9 @@ def _ledger_in_range(spark: SparkSession, tables: str, rng: TimeRange) -> DataFr
 
 def decode_order_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every topic message decoded into typed order fields, a UTC time and validity."""
-    decoded = decode_orders(read_topic(spark, tables))
     fields = [f.name for f in WIRE_ORDER.fields]
-    return decoded.select("msg_partition", "msg_offset", *fields, "event_timestamp", "is_valid")
+    decoded = decode_orders(read_topic(spark, tables, distinct=False))
+    return distinct_deliveries(decoded, *fields, "event_timestamp", "is_valid")
 
 
 def minute_rollup(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
@@ -180,7 +180,8 @@ def dimension_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _valid_deliveries(spark: SparkSession, tables: str) -> DataFrame:
-    return decode_orders(read_topic(spark, tables)).filter(F.col("is_valid"))
+    decoded = decode_orders(read_topic(spark, tables, distinct=False)).filter(F.col("is_valid"))
+    return distinct_deliveries(decoded, "payment_method", "status", "total_amount")
 
 
 def delivery_metrics_overall(spark: SparkSession, tables: str) -> DataFrame:

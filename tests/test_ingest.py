@@ -154,3 +154,22 @@ def test_small_ledger_helpers(spark):
     assert distinct_events(batch).count() == 2
     manifest = spark.createDataFrame([("B",), ("q",)], "event_id string")
     assert [r.event_id for r in events_in_manifest(ledger, manifest).collect()] == ["b"]
+
+
+def test_repeated_reads_of_messages_change_nothing(spark, sf0001, scratch):
+    # Every message appears twice in a copy of the tables, as if the topic table were loaded twice.
+    import shutil
+    from orderlens.plans import ingest as ingest_plans
+    from orderlens.plans import reporting as reporting_plans
+    twice = f"{scratch}/twice"
+    topic = read_table(spark, sf0001, "order_messages")
+    topic.unionByName(topic).write.parquet(f"{twice}/order_messages.parquet")
+    shutil.copy(f"{sf0001}/ledger_events.parquet", f"{twice}/ledger_events.parquet")
+    jobs = [reporting_plans.decode_order_messages, reporting_plans.delivery_metrics_by_payment_method,
+            reporting_plans.delivery_metrics_overall, reporting_plans.top_products_from_messages,
+            ingest_plans.redelivery_profile, ingest_plans.hourly_ingest_stats,
+            ingest_plans.conflicting_deliveries_job, ingest_plans.rejected_deliveries,
+            ingest_plans.backfill_order_batch, ingest_plans.new_events_for_ledger]
+    for job in jobs:
+        once, doubled = job(spark, sf0001), job(spark, twice)
+        assert once.exceptAll(doubled).count() == 0 and doubled.exceptAll(once).count() == 0, job.__name__
