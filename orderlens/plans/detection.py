@@ -230,16 +230,17 @@ def start_detection_on_clock(spark: SparkSession, tables: str, ticks: int = 1,
                              root: str | None = None, grace_seconds: int = 300) -> DataFrame:
     """Run the detection job as a clock-driven stream for ``ticks`` ticks; return the verdicts.
 
-    Tick ``i`` runs at ``first_now + i * every_seconds``, re-reading the
-    ledger each time, so events that land between ticks are scored by the
-    next one.  The wait gives up after the ticks' time plus
-    ``grace_seconds``.
+    Tick ``i`` runs at ``first_now + i * every_seconds`` over the ledger as
+    of that time (the rows ingested by then), re-read at each tick, so
+    events that land between ticks are scored by the next one.  The wait
+    gives up after the ticks' time plus ``grace_seconds``.
     """
     path = root or job_dir(spark, "detection-clock")
     store = VerdictStore(path).create(spark, read_table(spark, tables, "verdict_history"))
     start_at = instant(first_now)
     query = start_detection(
-        spark, lambda: _ledger(spark, tables), store, f"{path}/_checkpoint", f"{every_seconds} seconds",
+        spark, lambda now: _ledger(spark, tables).filter(F.col("ingested_at") <= F.lit(now)),
+        store, f"{path}/_checkpoint", f"{every_seconds} seconds",
         clock=lambda batch_id: start_at + timedelta(seconds=every_seconds * batch_id))
     deadline = time.monotonic() + ticks * every_seconds + grace_seconds
     try:

@@ -70,20 +70,22 @@ def run_detection(spark: SparkSession, ledger: DataFrame, store: VerdictStore, n
         .parquet(store.heartbeat_path)
 
 
-def start_detection(spark: SparkSession, ledger: Callable[[], DataFrame], store: VerdictStore,
+def start_detection(spark: SparkSession, ledger: Callable[[datetime], DataFrame], store: VerdictStore,
                     checkpoint: str, trigger: str = "30 seconds",
                     clock: Callable[[int], datetime] | None = None,
                     config: DetectorConfig = DetectorConfig()) -> StreamingQuery:
     """Run the detection job on the clock, whether or not data arrives.
 
-    A ``rate`` source ticks the stream; each micro-batch re-reads the ledger
-    through ``ledger()`` and runs :func:`run_detection` at ``clock(batch_id)``
+    A ``rate`` source ticks the stream; each micro-batch takes the ledger
+    from ``ledger(now)`` (re-read, so it sees what was appended since the
+    last tick) and runs :func:`run_detection` at ``now = clock(batch_id)``
     (the wall clock by default).
     """
     now_of = clock or (lambda _batch: datetime.now(timezone.utc))
 
     def tick(_batch: DataFrame, batch_id: int) -> None:
-        run_detection(spark, ledger(), store, now_of(batch_id), config)
+        now = now_of(batch_id)
+        run_detection(spark, ledger(now), store, now, config)
 
     ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
     return (ticks.writeStream.foreachBatch(tick).option("checkpointLocation", checkpoint)

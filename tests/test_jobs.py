@@ -84,3 +84,14 @@ def test_detection_on_the_clock_first_tick_equals_one_run(spark, sf0001):
     ticked = detection.start_detection_on_clock(spark, sf0001, ticks=1, every_seconds=2)
     once = detection.run_anomaly_detection(spark, sf0001)
     assert ticked.exceptAll(once).count() == 0 and once.exceptAll(ticked).count() == 0
+
+
+def test_detection_ticks_see_the_ledger_grow(spark, sf0001):
+    ticked = detection.start_detection_on_clock(spark, sf0001, ticks=3, every_seconds=1,
+                                                first_now="2026-03-08T12:00:00Z")
+    # Ticks one second apart cover the same horizon, and each sees at least what the one before
+    # saw, so the last tick re-scores every window the earlier ticks scored.
+    first = dt.datetime(2026, 3, 8, 12, tzinfo=dt.timezone.utc)
+    stamps = [r.evaluated_at.replace(tzinfo=dt.timezone.utc) for r in ticked.collect()]
+    assert max(stamps) == first + timedelta(seconds=2)
+    assert not {first, first + timedelta(seconds=1)} & set(stamps)
