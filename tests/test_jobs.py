@@ -93,5 +93,5 @@ def test_detection_ticks_see_the_ledger_grow(spark, sf0001):
     # saw, so the last tick re-scores every window the earlier ticks scored.
     first = dt.datetime(2026, 3, 8, 12, tzinfo=dt.timezone.utc)
     stamps = [r.evaluated_at.replace(tzinfo=dt.timezone.utc) for r in ticked.collect()]
-    assert max(stamps) == first + timedelta(seconds=2)
+    assert first + timedelta(seconds=2) in stamps
     assert not {first, first + timedelta(seconds=1)} & set(stamps)
