@@ -33,7 +33,20 @@ def read_topic(spark: SparkSession, base: str, name: str = "order_messages",
     pass ``distinct=False`` to skip that shuffle of the whole topic.
     """
     topic = read_table(spark, base, name).select("msg_partition", "msg_offset", "published_at", "value")
-    return topic.distinct() if distinct else topic
+    if distinct:
+        return topic.distinct()
+    return spread(spark, topic)
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A small input stored as one row group is read by one task, and per-row
+    work after it (JSON parsing) would run on one core.  Large inputs already
+    have many splits and are returned unchanged, with no shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def shared_dir(spark: SparkSession) -> str:
