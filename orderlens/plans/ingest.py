@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import archive as archive_ops
 from orderlens.operators import delivery
-from orderlens.operators.ledger import accepted_payloads, conflicting_deliveries, first_deliveries, new_events
+from orderlens.operators.ledger import (
+    DELIVERY_ORDER, accepted_payloads, conflicting_deliveries, first_deliveries, new_events,
+)
 from orderlens.operators.orders import decode_orders, decoded_payloads, distinct_deliveries, payloads
 from orderlens.schemas import PAYLOAD_COLUMNS, ROLLUP_COLUMNS
 from orderlens.sources.publish import ledger_as_messages, order_json, publish_to_folder
@@ -71,9 +73,6 @@ def new_events_for_ledger(spark: SparkSession, tables: str) -> DataFrame:
     return fresh.select(*PAYLOAD_COLUMNS, "first_published_at")
 
 
-ORDER = ("published_at", "msg_partition", "msg_offset")
-
-
 def _decoded(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     """The topic decoded and narrowed to ``columns``, repeated reads of a message collapsed."""
     return distinct_deliveries(decode_orders(read_topic(spark, tables, distinct=False)), *columns)
@@ -82,7 +81,7 @@ def _decoded(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
 def conflicting_deliveries_job(spark: SparkSession, tables: str) -> DataFrame:
     """Valid deliveries whose payload contradicts the accepted payload of their ID."""
     valid = distinct_deliveries(decoded_payloads(read_topic(spark, tables, distinct=False)),
-                                *PAYLOAD_COLUMNS, *ORDER)
+                                *PAYLOAD_COLUMNS, *DELIVERY_ORDER)
     accepted = accepted_payloads(first_deliveries(valid), _ledger(spark, tables))
     return conflicting_deliveries(valid, accepted).select(
         "msg_partition", "msg_offset", "event_id", "event_timestamp", "status", "total_amount",
@@ -134,7 +133,7 @@ def archive_ledger_gap(spark: SparkSession, tables: str) -> DataFrame:
     """Event IDs held by only one of the two consumers: the raw archive or the ledger."""
     decoded = decode_orders(read_topic(spark, tables, distinct=False))
     archive = archive_ops.archive_rows(decoded)
-    valid = payloads(decoded.filter("is_valid"), keep=("published_at", "msg_partition", "msg_offset"))
+    valid = payloads(decoded.filter("is_valid"), keep=DELIVERY_ORDER)
     ledger = _ledger(spark, tables).select(*PAYLOAD_COLUMNS)
     final = accepted_payloads(first_deliveries(valid), ledger)
     topic_ids = decoded.select(F.lower("event_id").alias("event_id")).filter(
