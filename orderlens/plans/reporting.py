@@ -164,6 +164,16 @@ def daily_kpis(spark: SparkSession, tables: str) -> DataFrame:
         F.col("updated_at").alias("last_updated"))
 
 
+def daily_category_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily KPIs per category: one row per UTC day and exact category value with events."""
+    days = window_rollup(read_table(spark, tables, "ledger_events"), DAY, dimensions=("category",),
+                         overall=False)
+    return days.select(
+        utc_date("window_start").alias("day"), F.col("dimension_value").alias("category"), "order_count",
+        "completed_order_count", "completed_revenue", "failed_order_count", "average_order_value",
+        "failed_order_rate", F.col("updated_at").alias("last_updated"))
+
+
 def dimension_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Per dimension of the minute rollup: summed measures and distinct values.
 

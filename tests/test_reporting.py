@@ -17,7 +17,7 @@ REPORTING_JOBS = [
     "minute_rollup", "hourly_rollup", "range_summary", "category_breakdown",
     "top_products_by_revenue", "product_breakdown_page", "window_page",
     "hot_product_window_page", "hot_category_window_page", "revenue_series", "outcome_mix", "freshness_status",
-    "daily_kpis", "dimension_totals",
+    "daily_kpis", "daily_category_kpis", "dimension_totals",
 ]
 
 
