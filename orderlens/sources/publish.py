@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Timestamps are written with microseconds and an explicit offset, so a
-# republished event decodes to the same instant and never conflicts.
+# Timestamps are written in UTC with microseconds and an explicit offset, so a
+# republished event decodes to the same instant and never conflicts, and the
+# text does not depend on the session time zone.
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def order_json(*fields: Column) -> Column:
-    return F.to_json(F.struct(*fields), {"timestampFormat": JSON_TIMESTAMP})
+    return F.to_json(F.struct(*fields), {"timestampFormat": JSON_TIMESTAMP, "timeZone": "UTC"})
 
 
 def ledger_as_messages(ledger: DataFrame) -> DataFrame:
