@@ -45,8 +45,12 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     work after it (JSON parsing) would run on one core.  Large inputs already
     have many splits and are returned unchanged, with no shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API cannot report splits; leave the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def shared_dir(spark: SparkSession) -> str:
