@@ -14,6 +14,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.config import DetectorConfig, HorizonConfig
@@ -23,6 +24,9 @@ from orderlens.schemas import HEARTBEAT, VERDICT, VERDICT_COLUMNS
 from orderlens.sources.writers import overwrite_partitions, path_exists, remove_staged, stage
 
 
+VERDICT_STORED = T.StructType(VERDICT.fields + [T.StructField("window_date", T.DateType())])
+
+
 @dataclass(frozen=True)
 class VerdictStore:
     root: str
@@ -44,8 +48,12 @@ class VerdictStore:
             .partitionBy("window_date").parquet(self.verdicts_path)
         return self
 
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The verdict table with its ``window_date`` partition column (readable even when empty)."""
+        return spark.read.schema(VERDICT_STORED).parquet(self.verdicts_path)
+
     def verdicts(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.verdicts_path).select(*VERDICT_COLUMNS)
+        return self.stored(spark).select(*VERDICT_COLUMNS)
 
     def heartbeat(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(HEARTBEAT).parquet(self.heartbeat_path)
@@ -58,7 +66,7 @@ def run_detection(spark: SparkSession, ledger: DataFrame, store: VerdictStore, n
     now = instant(now)
     first, last = horizon(now, horizon_config)
     days = [(first + timedelta(days=i)).date() for i in range((last.date() - first.date()).days + 1)]
-    stored = spark.read.parquet(store.verdicts_path).filter(F.col("window_date").isin(days))
+    stored = store.stored(spark).filter(F.col("window_date").isin(days))
     fresh = fresh_verdicts(ledger, now, 60, config, horizon_config)
     # Materialise the merge before it overwrites the partitions it reads.
     staging = f"{store.root}/_staging/run"

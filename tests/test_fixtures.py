@@ -66,3 +66,50 @@ def test_demo_history_totals_and_both_spikes(spark):
     assert verdicts["failure_rate_spike"].threshold == pytest.approx(0.250998, abs=1e-6)
     assert verdicts["revenue_spike"].threshold == pytest.approx(425280.0)
     assert verdicts["revenue_spike"].baseline_value == pytest.approx(283520.0)
+
+
+def _minute_rows(minute: datetime, orders: int, failed: int, revenue: int, tag: str):
+    # Made-up orders: `failed` failures, ten completed orders sharing `revenue`, the rest pending.
+    rows = []
+    for i in range(orders):
+        status = "failed" if i < failed else "completed" if i < failed + 10 else "pending"
+        amount = Decimal(revenue) / 10 if status == "completed" else Decimal("1.00")
+        t = minute + timedelta(seconds=i % 60, microseconds=i)
+        rows.append((f"{tag}-{minute:%H%M}-{i}", t, "p", "c", status, amount, t))
+    return rows
+
+
+def _ledger(spark, spec, tag):
+    rows = []
+    for minute, orders, failed, revenue in spec:
+        rows += _minute_rows(minute, orders, failed, revenue, tag)
+    return spark.createDataFrame(rows, "event_id string, event_timestamp timestamp, product string, "
+                                       "category string, status string, total_amount decimal(12,2), "
+                                       "ingested_at timestamp")
+
+
+def test_verdict_revision_keeps_first_flagged(spark, scratch):
+    from orderlens.streaming.detection import VerdictStore, run_detection
+    noon = T0
+    quiet = [(noon - timedelta(minutes=m), 20, 1, 1000) for m in range(5, 15)]      # 11:46 to 11:55
+    spikes = [(noon - timedelta(minutes=m), 20, 12, 5000) for m in (4, 1)]          # 11:56 and 11:59
+    store = VerdictStore(f"{scratch}/verdicts").create(spark)
+    run_detection(spark, _ledger(spark, quiet + spikes, "a"), store, noon)
+    first = store.verdicts(spark).collect()
+    assert len(first) == 22
+    flagged = [r for r in first if r.status == "flagged"]
+    assert {r.window_start.minute for r in flagged} == {56} and {r.baseline_orders for r in flagged} == {200}
+    assert sum(r.status == "normal" for r in first) == 10
+    assert sum(r.status == "insufficient_data" for r in first) == 10
+    run_detection(spark, _ledger(spark, quiet + spikes, "a"), store, noon)
+    assert store.verdicts(spark).count() == 22
+    calmer = [(noon - timedelta(minutes=m), 40, 1, 5000) for m in range(5, 15)] + \
+        [(noon - timedelta(minutes=4), 200, 12, 5000), (noon - timedelta(minutes=1), 20, 12, 5000)]
+    later = noon + timedelta(seconds=30)
+    run_detection(spark, _ledger(spark, calmer, "b"), store, later)
+    revised = [r for r in store.verdicts(spark).collect() if r.window_start.minute == 56]
+    assert {r.status for r in revised} == {"normal"}
+    assert {r.first_flagged_at.replace(tzinfo=timezone.utc) for r in revised} == {noon}
+    assert {r.evaluated_at.replace(tzinfo=timezone.utc) for r in revised} == {later}
+    heartbeat = store.heartbeat(spark).first()
+    assert heartbeat.last_successful_run.replace(tzinfo=timezone.utc) == later
