@@ -241,7 +241,7 @@ def start_detection_on_clock(spark: SparkSession, tables: str, ticks: int = 1,
     query = start_detection(
         spark, lambda now: _ledger(spark, tables).filter(F.col("ingested_at") <= F.lit(now)),
         store, f"{path}/_checkpoint", f"{every_seconds} seconds",
-        clock=lambda batch_id: start_at + timedelta(seconds=every_seconds * batch_id))
+        clock=lambda batch_id: start_at + timedelta(seconds=every_seconds * batch_id), max_ticks=ticks)
     deadline = time.monotonic() + ticks * every_seconds + grace_seconds
     try:
         while sum(1 for p in query.recentProgress if p.get("batchId") is not None) < ticks:

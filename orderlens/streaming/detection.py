@@ -81,17 +81,22 @@ def run_detection(spark: SparkSession, ledger: DataFrame, store: VerdictStore, n
 def start_detection(spark: SparkSession, ledger: Callable[[datetime], DataFrame], store: VerdictStore,
                     checkpoint: str, trigger: str = "30 seconds",
                     clock: Callable[[int], datetime] | None = None,
-                    config: DetectorConfig = DetectorConfig()) -> StreamingQuery:
+                    config: DetectorConfig = DetectorConfig(),
+                    max_ticks: int | None = None) -> StreamingQuery:
     """Run the detection job on the clock, whether or not data arrives.
 
     A ``rate`` source ticks the stream; each micro-batch takes the ledger
     from ``ledger(now)`` (re-read, so it sees what was appended since the
     last tick) and runs :func:`run_detection` at ``now = clock(batch_id)``
-    (the wall clock by default).
+    (the wall clock by default).  With ``max_ticks``, later ticks do
+    nothing, so a caller that stops the stream after that many ticks never
+    interrupts a write.
     """
     now_of = clock or (lambda _batch: datetime.now(timezone.utc))
 
     def tick(_batch: DataFrame, batch_id: int) -> None:
+        if max_ticks is not None and batch_id >= max_ticks:
+            return
         now = now_of(batch_id)
         run_detection(spark, ledger(now), store, now, config)
 
