@@ -55,3 +55,12 @@ def test_stored_rollup_range_prunes_date_partitions(spark, sf001, scratch):
     plan = _plan(reports.range_summary(stored, rng))
     assert "PartitionFilters: [isnotnull(window_date" in plan
     assert "window_date#" in plan and ">= 2026-03-08" in plan
+
+
+@pytest.mark.parametrize("job,keys", [(detection.score_minute_windows, "_bucket"),
+                                      (detection.score_product_hourly_windows, "product")])
+def test_trailing_window_is_partitioned_by_series_and_bucket(spark, sf001, job, keys):
+    plan = _plan(job(spark, sf001))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert any("_bucket" in line and keys in line for line in exchanges)
+    assert "SinglePartition" not in plan
