@@ -130,8 +130,9 @@ def ingest_latency(spark: SparkSession, send_log: DataFrame, sightings: DataFram
         qs = q.groupBy("store").agg(
             (F.max(F.when(F.col("quantile") == 0.5, F.col("value"))) / 1e6).alias("p50"),
             (F.max(F.when(F.col("quantile") == 0.95, F.col("value"))) / 1e6).alias("p95"))
-        out = totals.join(qs, "store").select("store", "events", "p50", "p95", "max_latency")
-        return out.checkpoint(eager=True)
+        # The refinement rounds above read the cached latencies; the returned
+        # plan recomputes them once, after the cache is released.
+        return totals.join(qs, "store").select("store", "events", "p50", "p95", "max_latency")
     finally:
         lat.unpersist()
 
