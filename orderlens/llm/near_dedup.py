@@ -9,7 +9,8 @@ threshold or more; linked documents form components. The steps:
    exact, and it keeps large groups of loosely similar documents from being compared in pairs.
 4. In every bucket, all are compared with the member that has the fewest shingles of its own.
    Confirmed links form components.
-5. Members of a bucket that are still in different components are compared with each other.
+5. Members of a bucket that are still outside its main component are compared with all others
+   in it. They meet in blocks of bounded size, which yield links but never pairs.
 
 A pair at the threshold misses every bucket with a chance of 3e-7; links are confirmed on
 the full sets.
@@ -33,6 +34,8 @@ from orderlens.llm.frames import checkpointed, coded_words, mixed, narrow, posit
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 40, 4
 SLOTS = BANDS * BAND_ROWS
+#: Shingles on either side of a block of documents that are compared with each other, about.
+BLOCK_SHINGLES = 500_000
 #: The percentage of the union that the intersection must reach.
 THRESHOLD = 75
 
@@ -149,7 +152,7 @@ def components(links: DataFrame) -> DataFrame:
         if not jumped.where((F.col("low") != F.col("high")) | (F.col("b") != F.col("low"))).limit(1).count():
             return lows.select(F.col("a").alias("node"), F.col("low").alias("component"))
         joined = trees.join(lows.where("low != high").select("a", "low"), "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = checkpointed(jumped.select("a", "b").unionByName(joined.distinct()).repartition("b"))
+        links = checkpointed(jumped.select("a", "b").unionByName(joined.distinct()))
 
 
 def _may_link(a: str, b: str) -> Column:
@@ -189,12 +192,54 @@ def near_duplicate_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     stars = active.alias("x").join(plainest.alias("y"), "bucket").where((F.col("x.node") != F.col("y.node")) & _may_link("x", "y"))
     links = checkpointed(_confirmed(stars.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets))
 
-    placed = active.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = checkpointed(placed.join(mixed_buckets.select("bucket"), "bucket", "left_semi"))
-    rest = apart.alias("x").join(apart.alias("y"), "bucket").where(
-        (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y"))
-    return links.unionByName(_confirmed(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets))
+    placed = checkpointed(active.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    return links.unionByName(_links_across(placed, sets))
+
+
+def _links_across(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between members of a bucket in different components; one of several to the same component.
+
+    placed: bucket, node, n, shared, component.
+    """
+    main = placed.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min(F.struct((-F.col("shared") / F.col("n")).alias("rank"), "component")).getField("component").alias("main")).where("low < high")
+    apart = checkpointed(placed.join(main.select("bucket", "main"), "bucket"))
+    outside = apart.where("component != main").groupBy("node", "n", "component").agg(F.min("main").alias("home"))
+    sizes = outside.groupBy("home").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    outside = checkpointed(outside.join(sizes, "home").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
+
+    met = apart.where("component != main").select("bucket", "node").join(outside.select("node", "home", "block"), "node")
+    others = met.select("bucket", "home", "block").distinct().join(apart.select("bucket", "node", "n", "component"), "bucket") \
+        .select("home", "block", "node", "n", "component").distinct()
+    parts = others.groupBy("home", "block").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
+    key = ["home", "block", "part"]
+    ones = outside.select("home", "block", "node", "component").join(parts, ["home", "block"]) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).join(sets, "node")
+    others = others.join(parts, ["home", "block"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts")).join(sets, "node")
+    # Aliases, since both sides hold columns of the same tables.
+    columns = [F.col(name).alias(name) for name in (*key, "node", "component", "shingles")]
+    return ones.select(*columns).groupBy(*key).cogroup(others.select(*columns).groupBy(*key)).applyInPandas(_block_links, "a long, b long")
+
+
+def _block_links(ones: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+    """Confirmed links from ones to others, by counting common shingles over an index of ones."""
+    if ones.empty or others.empty:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    sizes = ones["shingles"].map(len).to_numpy()
+    flat = np.concatenate(ones["shingles"].to_list())
+    order = np.argsort(flat, kind="stable")
+    indexed, holder = flat[order], np.repeat(np.arange(len(ones)), sizes)[order]
+    node, component = ones["node"].to_numpy(), ones["component"].to_numpy()
+    links: dict[tuple[int, int], int] = {}
+    for other, of, shingles in zip(others["node"], others["component"], others["shingles"]):
+        first, last = np.searchsorted(indexed, shingles, "left"), np.searchsorted(indexed, shingles, "right")
+        n = last - first
+        at = np.repeat(first - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+        both = np.bincount(holder[at], minlength=len(ones))
+        for i in np.flatnonzero((100 * both >= THRESHOLD * (sizes + len(shingles) - both)) & (component != of)):
+            links.setdefault((int(node[i]), int(of)), int(other))
+    return pd.DataFrame({"a": [a for a, _ in links], "b": list(links.values())}, dtype="int64")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
