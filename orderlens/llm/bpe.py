@@ -16,12 +16,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.frames import narrow, slices
+from orderlens.llm.frames import narrow, slices, starts_of
 
 #: Words of byte-level BPE: contractions, letters, digits, other characters, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -37,6 +38,10 @@ STABLE = regex.compile(
 TABLE_WORDS = 300_000
 
 
+#: Texts that are decoded at once.
+SLICE_ROWS = 500
+
+
 class WordTable:
     """Ids of the distinct words met so far."""
 
@@ -49,8 +54,11 @@ class WordTable:
         self.added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")")
         self.has_added = bool(added)
         self.special = frozenset(added)
+        self.forget()
+
+    def forget(self) -> None:
         self.codes: dict[str, int] = {}
-        self.ids: list[list[int]] = []
+        self.ids = pa.array([], pa.list_(pa.int32()))
 
     def words(self, text: str) -> list[str]:
         if self.has_added and self.added.search(text):
@@ -65,15 +73,18 @@ class WordTable:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         if len(self.codes) > TABLE_WORDS:
-            self.codes, self.ids = {}, []
+            self.forget()
         split = [self.words(text) for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.codes))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.codes[word] = len(self.ids)
-            self.ids.append(encoding.ids)
-        flat = [list(chain.from_iterable(map(self.ids.__getitem__, map(self.codes.__getitem__, words))))
-                for words in split]
-        return pa.array(flat, pa.list_(pa.int32()))
+        words = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if new := [word for word in distinct if word not in self.codes]:
+            encodings = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
+            self.ids = pa.concat_arrays([self.ids, pa.array([encoding.ids for encoding in encodings], self.ids.type)])
+        places = np.fromiter(map(self.codes.__getitem__, distinct), np.int64, len(distinct))
+        found = self.ids.take(pa.array(places[words.indices.to_numpy()]))
+        ends = starts_of(np.fromiter(map(len, split), np.int64, len(split)))
+        return pa.ListArray.from_arrays(found.offsets.take(pa.array(ends)), found.values)
 
 
 @lru_cache(maxsize=1)
@@ -109,6 +120,20 @@ def token_ids(text: Column, tokenizer_file: str) -> Column:
     return encode(text)
 
 
+def _joined(pieces: pa.Array, lists: pa.ListArray) -> pa.Array:
+    """The pieces of each list's ids as one text."""
+    offsets = lists.offsets.to_numpy()
+    found = pieces.take(lists.values.slice(offsets[0], offsets[-1] - offsets[0]))
+    ends = np.frombuffer(found.buffers()[1], np.int64)[offsets - offsets[0]] if len(found) else np.zeros(len(offsets), np.int64)
+    missing = pa.array(lists.is_null().to_numpy(zero_copy_only=False))
+    texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), found.buffers()[2] or pa.py_buffer(b"")])
+    try:
+        texts = texts.cast(pa.string())
+    except pa.ArrowInvalid:  # ids that end within a character
+        texts = pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+    return pc.if_else(missing, pa.scalar(None, pa.string()), texts)
+
+
 def text_of(ids: Column, tokenizer_file: str) -> Column:
     """The text that the ids stand for, special tokens included (null: null)."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -116,17 +141,8 @@ def text_of(ids: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         pieces = piece_table(definition)
-        texts = []
-        for row in range(len(lists)):
-            ids = lists[row].values
-            if ids is None:
-                texts.append(None)
-                continue
-            joined = pieces.take(ids)
-            offsets = np.frombuffer(joined.buffers()[1], np.int64)
-            data = joined.buffers()[2]
-            texts.append(data.to_pybytes()[: offsets[len(joined)]].decode(errors="replace") if len(joined) else "")
-        return pa.array(texts, pa.string())
+        texts = [_joined(pieces, lists.slice(start, SLICE_ROWS)) for start in range(0, len(lists), SLICE_ROWS)]
+        return pa.chunked_array(texts, pa.string()).combine_chunks()
 
     return decode(ids)
 
