@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.llm.frames import coded_words, mixed, narrow, slices, starts_of, sums_by_run
+from orderlens.llm.frames import coded_words, mixed, narrow, slices
 
 #: The band: shares of all documents that hold a term. A document has few hundred distinct terms
 #: on average, so that many divided by MIN_SHARE bounds the lexicon, whatever the corpus's size.
@@ -37,20 +37,43 @@ def _pairs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return terms, pairs // width, pairs % width
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch.column(0)):
-            terms, _, codes = _pairs(part)
-            yield pa.RecordBatch.from_arrays([terms, pa.array(np.bincount(codes, minlength=len(terms)))], ["term", "documents"])
+def _document_counts(texts: pa.Array, among: pa.Array | None = None) -> pa.Table:
+    """(term, documents): in how many of the texts each term is, of those given or of all."""
+    counts = []
+    for part in slices(texts):
+        terms, _, codes = _pairs(part)
+        counts.append(pa.table({"term": terms, "documents": np.bincount(codes, minlength=len(terms))}))
+        if among is not None:
+            counts[-1] = counts[-1].filter(pc.is_in(terms, value_set=among))
+    return pa.concat_tables(counts).group_by("term").aggregate([("documents", "sum")]).rename_columns(["term", "documents"])
 
 
 def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> pa.Array:
-    """The terms that between min_share and max_share of all documents hold."""
+    """The terms that between min_share and max_share of all documents hold.
+
+    Such a term reaches min_share in some batch of documents too. A first pass finds these
+    terms, and a second counts them over all documents, so rare terms are never shuffled.
+    """
     texts = narrow(docs, "text")
+
+    def common_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                counts = _document_counts(batch.column(0))
+                yield from counts.filter(pc.field("documents") >= min_share * batch.num_rows).select(["term"]).to_batches()
+
+    found = texts.mapInArrow(common_in_batch, "term binary").distinct().collect()
+    candidates = pa.array(sorted(bytes(row.term) for row in found), pa.binary())
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield from _document_counts(batch.column(0), candidates).to_batches()
+
     n = texts.count()
-    counted = texts.mapInArrow(_document_counts, "term binary, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
-    within = counted.where(F.col("documents").between(max(2.0, n * min_share), max(2.0, n * max_share)))
-    return pa.array(sorted(bytes(row.term) for row in within.select("term").collect()), pa.binary())
+    totals = texts.mapInArrow(counted, "term binary, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
+    within = totals.where(F.col("documents").between(max(2.0, n * min_share), max(2.0, n * max_share)))
+    return pa.array(sorted(bytes(row.term) for row in within.collect()), pa.binary())
 
 
 def _fingerprints(texts: pa.Array, terms_in_band: pa.Array) -> list[str]:
@@ -64,18 +87,19 @@ def _fingerprints(texts: pa.Array, terms_in_band: pa.Array) -> list[str]:
     used, codes = np.unique(codes, return_inverse=True)
     hashes = np.fromiter((xxhash.xxh64_intdigest(term) for term in terms.take(pa.array(used)).to_pylist()), np.uint64, len(used))
     n_terms = np.bincount(owner, minlength=len(texts))
-    starts = starts_of(n_terms)
     rate = np.floor(np.log2(np.maximum(n_terms, 1))).astype(np.int64)
-    of_term = rate[owner]
-    words = np.zeros((len(texts), 2, SUBSETS), np.uint64)
+    of_term = rate[owner].astype(np.int8)
+    words = np.zeros((2, SUBSETS, len(texts)), np.uint64)
     for subset in range(SUBSETS):
         # A term is in the subset of a rate if its draw is below 2^-rate.
         draw = mixed(hashes, subset + 1)
-        depth = 64 - np.floor(np.log2(np.maximum(draw, np.uint64(1)).astype(np.float64))).astype(np.int64) - 1
-        value = mixed(draw, SUBSETS + 1) | np.uint64(1)
-        for i in (0, 1):
-            inside = depth[codes] >= of_term + i
-            words[:, i, subset] = sums_by_run(np.where(inside, value[codes], np.uint64(0)), starts) >> np.uint64(64 - 4 * DIGITS)
+        depth = (63 - np.floor(np.log2(np.maximum(draw, np.uint64(1)).astype(np.float64)))).astype(np.int8)[codes]
+        inside = np.flatnonzero(depth >= of_term)
+        value = mixed(draw[codes[inside]], SUBSETS + 1)
+        np.add.at(words[0, subset], owner[inside], value)
+        sparser = depth[inside] > of_term[inside]
+        np.add.at(words[1, subset], owner[inside[sparser]], value[sparser])
+    words = words.transpose(2, 0, 1) >> np.uint64(64 - 4 * DIGITS)
     rows = words.reshape(len(texts), -1).tolist()
     return ["" if not n else f"{r:02d}" + "".join(f"{word:0{DIGITS}x}" for word in row) for n, r, row in zip(n_terms.tolist(), rate.tolist(), rows)]
 
