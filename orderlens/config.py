@@ -18,7 +18,6 @@ CURRENCY = "INR"
 MAX_RANGE = timedelta(days=31)
 MAX_PAGE_LIMIT = 500
 MAX_PAGE_OFFSET = 100_000
-MAX_DIMENSION_VALUE_LENGTH = 200
 
 # A rollup older than this is stale; a heartbeat older than that is stale.
 FRESHNESS_LIMIT_SECONDS = 120

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +16,9 @@ UUID_PATTERN = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[
 
 # Accepted event times: a date, or a date and a time with seconds, 'T' or a
 # space between, an optional fraction, and an optional 'Z' or +hh:mm offset.
+# A bare date takes no offset.
 TIMESTAMP_PATTERN = (
-    r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
+    r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 def event_time(text: Column) -> Column:
@@ -39,17 +43,19 @@ def valid_event_id(event_id: Column) -> Column:
     return event_id.rlike(UUID_PATTERN)
 
 
-def order_is_valid(o: dict[str, Column] | None = None) -> Column:
-    """All eight validity rules; unknown counts as false, so never null."""
-    c = (lambda name: F.col(name)) if o is None else (lambda name: o[name])
-    rules = (
-        valid_event_id(c("event_id"))
-        & c("event_timestamp").isNotNull()
-        & c("product").isNotNull()
-        & c("category").isNotNull()
-        & c("status").isin(*ORDER_STATUSES)
-        & (c("quantity") > 0)
-        & (c("unit_price") >= 0)
-        & (c("total_amount") == c("quantity") * c("unit_price"))
-    )
-    return F.coalesce(rules, F.lit(False))
+def order_rules() -> dict[str, Column]:
+    """What a decoded order must fulfil, by rule; a rule on a missing field is null."""
+    price, quantity = F.col("unit_price"), F.col("quantity")
+    rules = {f"has_{name}": F.col(name).isNotNull() for name in ("event_timestamp", "product", "category")}
+    return rules | {
+        "known_status": F.col("status").isin(*ORDER_STATUSES),
+        "well_formed_id": valid_event_id(F.col("event_id")),
+        "sells_something": quantity >= 1,
+        "price_not_negative": ~(price < 0),
+        "total_adds_up": price * quantity == F.col("total_amount"),
+    }
+
+
+def order_is_valid() -> Column:
+    """Whether an order keeps every rule; never null."""
+    return F.coalesce(reduce(and_, order_rules().values()), F.lit(False))

@@ -165,7 +165,7 @@ def ingest_throughput(send_log: DataFrame, sightings: DataFrame, store: str = "l
     complete = seconds_between(F.col("_last_seen"), F.col("_first_sent"))
     return out.select(
         "run_id", "sent_ids", publish.alias("publish_seconds"),
-        F.when(publish > 0, F.col("sent_ids") / publish).alias("publish_rate"),
+        F.when(publish != 0, F.col("sent_ids") / publish).alias("publish_rate"),
         F.coalesce("seen_ids", F.lit(0)).cast("long").alias("seen_ids"),
         complete.alias("complete_seconds"),
-        F.when(complete > 0, F.col("seen_ids") / complete).alias("completion_rate"))
+        F.when(complete != 0, F.col("seen_ids") / complete).alias("completion_rate"))

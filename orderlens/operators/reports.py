@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import (
-    ALL_DIMENSION, CURRENCY, DIMENSIONS, FRESHNESS_LIMIT_SECONDS, MAX_DIMENSION_VALUE_LENGTH,
+    ALL_DIMENSION, CURRENCY, DIMENSIONS, FRESHNESS_LIMIT_SECONDS,
     MAX_PAGE_LIMIT, MAX_PAGE_OFFSET,
 )
 from orderlens.functions.metrics import with_ratios
@@ -52,8 +52,6 @@ def for_dimension(rollup: DataFrame, dimension: str, value: str | None = None) -
     if value is not None:
         if dimension == ALL_DIMENSION:
             raise ValueError("a value filter needs a category or product dimension")
-        if len(value) > MAX_DIMENSION_VALUE_LENGTH:
-            raise ValueError("dimension value too long")
     cond = F.col("dimension") == F.lit(dimension)
     if value is not None:
         cond = cond & (F.col("dimension_value") == F.lit(value))

@@ -16,7 +16,7 @@ WITH ids AS (
   FROM runs LEFT JOIN per_run ON runs.run_id = per_run.run_id
 )
 SELECT run_id, CAST(sent_ids AS BIGINT) AS sent_ids, publish_seconds,
-       CASE WHEN publish_seconds > 0 THEN sent_ids / publish_seconds END AS publish_rate,
+       CASE WHEN publish_seconds <> 0 THEN sent_ids / publish_seconds END AS publish_rate,
        CAST(seen_ids AS BIGINT) AS seen_ids, complete_seconds,
-       CASE WHEN complete_seconds > 0 THEN seen_ids / complete_seconds END AS completion_rate
+       CASE WHEN complete_seconds <> 0 THEN seen_ids / complete_seconds END AS completion_rate
 FROM x

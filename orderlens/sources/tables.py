@@ -6,6 +6,7 @@ its columns pruned and filters pushed into the parquet scan by Catalyst.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -56,13 +57,15 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system.  Only when the session
-    names none (a local test) is a local folder created and registered.
+    On a cluster this must be a shared file system, so a session that names
+    none is refused.  Only in local mode is a local folder made and registered.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         path = tempfile.mkdtemp(prefix="orderlens-")
         spark.sparkContext.setCheckpointDir(path)
     elif not spark.sparkContext.getCheckpointDir():
