@@ -50,6 +50,17 @@ def with_window_date(rollup: DataFrame) -> DataFrame:
     return rollup.withColumn("window_date", utc_date("window_start"))
 
 
+def newest_windows(rows: DataFrame) -> DataFrame:
+    """The newest of each key's rows, where every recomputed window was appended.
+
+    Windows only gain orders, so the newest row is the one with the most.
+    """
+    key = ("window_date", *ROLLUP_KEY)
+    rest = [c for c in rows.columns if c not in key]
+    newest = rows.groupBy(*key).agg(F.max(F.struct("order_count", *[c for c in rest if c != "order_count"])).alias("_row"))
+    return newest.select(*[F.col(c) if c in key else F.col(f"_row.{c}") for c in rows.columns])
+
+
 def merge_rollups(stored: DataFrame, delta: DataFrame, now: datetime) -> DataFrame:
     """Fold a delta rollup into a stored one.
 

@@ -23,7 +23,7 @@ from orderlens.operators.orders import decode_orders, decoded_payloads, distinct
 from orderlens.schemas import PAYLOAD_COLUMNS, ROLLUP_COLUMNS
 from orderlens.sources.publish import ledger_as_messages, order_json, publish_to_folder
 from orderlens.sources.tables import job_dir, read_table, read_topic, table_path
-from orderlens.streaming.ingest import IngestTables, ingest_batch, seed_rollup
+from orderlens.streaming.ingest import IngestTables, ingest_batch
 
 
 def _ledger(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,24 +35,16 @@ def _first(spark: SparkSession, tables: str) -> DataFrame:
     return first_deliveries(decoded_payloads(read_topic(spark, tables, distinct=False)))
 
 
-def backfill(spark: SparkSession, tables: str, root: str | None = None, seed: bool = False,
+def backfill(spark: SparkSession, tables: str, root: str | None = None,
              ingested_at: datetime | None = None) -> IngestTables:
     """Ingest the whole topic as one bounded batch on top of the stored ledger.
 
     New events are appended to a ledger partitioned by event date under
-    ``root``, the rollup partitions of every touched date are rebuilt, and
-    rejected and conflicting deliveries are quarantined.  With ``seed`` the
-    rollup of the stored ledger is built first, so the stored rollup covers
-    every date and only touched windows are recomputed; without it, touched
-    dates are rebuilt whole.
+    ``root``, every touched window of the rollup is recomputed, and rejected
+    and conflicting deliveries are quarantined.
     """
-    store = IngestTables(root or job_dir(spark, "ingest"), table_path(tables, "ledger_events"))
-    store.create(spark)
-    if seed:
-        seed_rollup(spark, store)
-    ingest_batch(spark, read_topic(spark, tables), 0, store,
-                 ingested_at=ingested_at or datetime.now(timezone.utc),
-                 rollup="windows" if seed else "dates")
+    store = IngestTables(root or job_dir(spark, "ingest"), table_path(tables, "ledger_events")).create(spark)
+    ingest_batch(spark, read_topic(spark, tables), 0, store, ingested_at=ingested_at)
     return store
 
 
@@ -62,8 +54,8 @@ def backfill_order_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def refresh_minute_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored minute rollup after the ingest revised every touched date."""
-    store = backfill(spark, tables, seed=True)
+    """The stored minute rollup after the ingest revised every touched window."""
+    store = backfill(spark, tables)
     return store.rollup(spark).select(*ROLLUP_COLUMNS)
 
 

@@ -1,8 +1,8 @@
 """Writing the engine's derived tables.
 
-Derived tables are partitioned by a UTC date and rewritten one partition at
-a time with dynamic partition overwrite, so a job replaces exactly the dates
-it recomputed and nothing else.
+Derived tables are partitioned.  Tables that long-running jobs keep are only
+appended to; others are rewritten one partition at a time with dynamic
+partition overwrite, so a job replaces exactly what it recomputed.
 """
 
 from __future__ import annotations
@@ -23,22 +23,9 @@ def store_rollup(rollup: DataFrame, path: str) -> None:
     overwrite_partitions(with_window_date(rollup), path, "window_date")
 
 
-def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Materialise ``df`` at ``path`` (replacing an earlier attempt) and read it back.
-
-    Cuts the lineage like ``checkpoint()``, but into a folder the caller owns
-    and removes with :func:`remove_staged` once it is consumed, so a long
-    running stream does not accumulate one checkpoint per batch.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def remove_staged(spark: SparkSession, path: str) -> None:
-    """Delete a folder written by :func:`stage` in the same run."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+def append_by(df: DataFrame, path: str, partition: str) -> None:
+    """Add rows to ``path`` by ``partition``, in files of even size however the rows are spread."""
+    df.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

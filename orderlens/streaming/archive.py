@@ -21,7 +21,7 @@ from orderlens.operators.archive import ARCHIVE_FIELDS, append_new, archive_rows
 from orderlens.operators.ledger import DELIVERY_ORDER
 from orderlens.operators.orders import decode_orders
 from orderlens.schemas import WIRE_ORDER
-from orderlens.sources.writers import overwrite_partitions, remove_staged, stage
+from orderlens.sources.writers import overwrite_partitions
 
 _TYPES = {f.name: f.dataType for f in WIRE_ORDER.fields}
 ARCHIVE = T.StructType(
@@ -54,10 +54,7 @@ def archive_batch(spark: SparkSession, messages: DataFrame, batch_id: int, table
     """Append the batch's not yet archived IDs; record how many messages had no usable ID."""
     decoded = decode_orders(messages).cache()
     try:
-        staging = f"{tables.root}/_staging/{stream}-{batch_id}"
-        rows = stage(spark, append_new(tables.orders(spark), archive_rows(decoded, order)), staging)
-        rows.write.mode("append").parquet(tables.orders_path)
-        remove_staged(spark, staging)
+        append_new(tables.orders(spark), archive_rows(decoded, order)).write.mode("append").parquet(tables.orders_path)
         skipped = unusable_count(decoded).select(
             F.lit(stream).alias("stream"), F.lit(batch_id).cast("long").alias("batch_id"), "unusable_messages")
         overwrite_partitions(skipped, tables.skipped_path, "stream", "batch_id")

@@ -1,16 +1,15 @@
 """The detection job: re-score the settled windows of the last day and store the verdicts.
 
-Verdicts are stored partitioned by window date.  A run rewrites only the
-dates of its horizon, carrying over every stored row of those dates that it
-did not re-score, and writes the heartbeat last, so a failed run leaves the
-previous heartbeat in place.
+Verdicts are stored partitioned by window date.  A run appends its verdicts and
+then its heartbeat, and replaces nothing, so a failed run loses no verdict and
+leaves the previous heartbeat in place.  Readers see each window's last verdict.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.config import DetectorConfig, HorizonConfig
 from orderlens.functions.time import instant, utc_date
-from orderlens.operators.detection import fresh_verdicts, horizon, merge_checks
+from orderlens.operators.detection import fresh_verdicts, last_verdicts
 from orderlens.schemas import HEARTBEAT, VERDICT, VERDICT_COLUMNS
-from orderlens.sources.writers import overwrite_partitions, path_exists, remove_staged, stage
+from orderlens.sources.writers import append_by, committed
 
-
-VERDICT_STORED = T.StructType(VERDICT.fields + [T.StructField("window_date", T.DateType())])
+VERDICT_STORED = T.StructType(VERDICT.fields + [
+    T.StructField("stored_at", T.TimestampType()), T.StructField("window_date", T.DateType())])
 
 
 @dataclass(frozen=True)
@@ -41,40 +40,33 @@ class VerdictStore:
 
     def create(self, spark: SparkSession, initial: DataFrame | None = None) -> "VerdictStore":
         """Create the verdict table, optionally from existing verdicts; an existing table is kept."""
-        if path_exists(spark, self.verdicts_path):
-            return self
-        rows = initial.select(*VERDICT_COLUMNS) if initial is not None else spark.createDataFrame([], VERDICT)
-        rows.withColumn("window_date", utc_date("window_start")).write.mode("append") \
-            .partitionBy("window_date").parquet(self.verdicts_path)
+        if not committed(spark, self.verdicts_path):
+            self.append(initial if initial is not None else spark.createDataFrame([], VERDICT))
         return self
 
-    def stored(self, spark: SparkSession) -> DataFrame:
-        """The verdict table with its ``window_date`` partition column (readable even when empty)."""
-        return spark.read.schema(VERDICT_STORED).parquet(self.verdicts_path)
+    def append(self, verdicts: DataFrame) -> None:
+        append_by(verdicts.select(*VERDICT_COLUMNS, F.current_timestamp().alias("stored_at"),
+                                  utc_date("window_start").alias("window_date")), self.verdicts_path, "window_date")
 
     def verdicts(self, spark: SparkSession) -> DataFrame:
-        return self.stored(spark).select(*VERDICT_COLUMNS)
+        """The last verdict of every window, detector and version (readable even when empty)."""
+        return last_verdicts(spark.read.schema(VERDICT_STORED).parquet(self.verdicts_path))
 
     def heartbeat(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(HEARTBEAT).parquet(self.heartbeat_path)
+        """The last successful run (one row)."""
+        runs = spark.read.schema(HEARTBEAT).parquet(self.heartbeat_path)
+        return runs.orderBy(F.col("last_successful_run").desc()).limit(1)
 
 
 def run_detection(spark: SparkSession, ledger: DataFrame, store: VerdictStore, now: str | datetime,
                   config: DetectorConfig = DetectorConfig(),
                   horizon_config: HorizonConfig = HorizonConfig()) -> None:
-    """One detection run at ``now``: merge fresh verdicts, store them, then the heartbeat."""
+    """One detection run at ``now``: store fresh verdicts, then the heartbeat."""
     now = instant(now)
-    first, last = horizon(now, horizon_config)
-    days = [(first + timedelta(days=i)).date() for i in range((last.date() - first.date()).days + 1)]
-    stored = store.stored(spark).filter(F.col("window_date").isin(days))
     fresh = fresh_verdicts(ledger, now, 60, config, horizon_config)
-    # Materialise the merge before it overwrites the partitions it reads.
-    staging = f"{store.root}/_staging/run"
-    merged = stage(spark, merge_checks(stored, fresh, now).withColumn(
-        "window_date", utc_date("window_start")), staging)
-    overwrite_partitions(merged, store.verdicts_path, "window_date")
-    remove_staged(spark, staging)
-    spark.createDataFrame([(now, config.version)], HEARTBEAT).coalesce(1).write.mode("overwrite") \
+    store.append(fresh.withColumn("evaluated_at", F.lit(now)).withColumn(
+        "first_flagged_at", F.when(F.col("status") == "flagged", F.lit(now))))
+    spark.createDataFrame([(now, config.version)], HEARTBEAT).coalesce(1).write.mode("append") \
         .parquet(store.heartbeat_path)
 
 

@@ -1,17 +1,19 @@
 """Exactly-once ingest of order messages into the ledger and the minute rollup.
 
 The ledger is the only truth; the rollup is recomputed from it.  Each batch
-runs four idempotent steps, so a batch retried after a crash at any point,
-or replayed under a replaced checkpoint, converges to the same tables:
+runs four steps, so a batch retried after a crash at any point, or replayed
+under a replaced checkpoint, converges to the same tables:
 
 1. decode and validate; quarantine rejected deliveries under the batch ID;
-2. look up the batch's IDs in the ledger and quarantine conflicting payloads;
-3. stage the new events, stamp ``ingested_at`` and append them to the
-   ledger, partitioned by event date (a retried batch finds nothing new);
+2. look up the batch's IDs in the ledger, once, and quarantine conflicting payloads;
+3. append the new events to the ledger, partitioned by event date and marked
+   with the batch that brought them (a retried batch finds nothing new);
 4. recompute, from the ledger, every rollup window that holds a valid event
-   of the batch, with ``updated_at`` the latest ``ingested_at`` (so a replay
-   leaves it unchanged), and replace the touched date partitions from a
-   fully staged copy.
+   of the batch, and append the windows to the rollup table.
+
+Nothing is ever replaced in the ledger or the rollup.  A window only gains
+events, so of its rollup rows the one with the most orders is the newest, and
+readers keep that one: a crash can leave rows behind but never lose any.
 
 There is no watermark: late events revise their window whatever their age.
 """
@@ -21,10 +23,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -35,14 +37,13 @@ from orderlens.operators.ledger import (
     DELIVERY_ORDER, accepted_payloads, conflicting_deliveries, first_deliveries, known_payloads, new_events,
 )
 from orderlens.operators.orders import decode_orders, payloads
-from orderlens.operators.rollups import window_rollup
+from orderlens.operators.rollups import newest_windows, window_rollup, with_window_date
 from orderlens.schemas import LEDGER, PAYLOAD_COLUMNS
-from orderlens.operators.rollups import with_window_date
-from orderlens.sources.writers import (
-    committed, overwrite_partitions, path_exists, remove_staged, stage, store_rollup,
-)
+from orderlens.sources.writers import append_by, committed, overwrite_partitions
 
-LEDGER_STORED = T.StructType(LEDGER.fields + [T.StructField("event_date", T.DateType())])
+LEDGER_STORED = T.StructType(LEDGER.fields + [
+    T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("event_date", T.DateType())])
 CONFLICT_COLUMNS = (
     "msg_partition", "msg_offset", "published_at", "event_id", "event_timestamp", "product",
     "category", "status", "total_amount", "accepted_event_timestamp", "accepted_product",
@@ -83,9 +84,12 @@ class IngestTables:
         return f"{self.root}/batch_stats"
 
     def create(self, spark: SparkSession) -> "IngestTables":
-        """Create the empty ledger table so it can always be read with its schema."""
-        spark.createDataFrame([], LEDGER_STORED).write.mode("append") \
-            .partitionBy("event_date").parquet(self.ledger_path)
+        """Create the tables where they are missing; the rollup starts with the ledger's windows."""
+        if not committed(spark, self.ledger_path):
+            spark.createDataFrame([], LEDGER_STORED).write.mode("append") \
+                .partitionBy("event_date").parquet(self.ledger_path)
+        if not committed(spark, self.rollup_path):
+            append_by(with_window_date(window_rollup(self.ledger(spark), MINUTE)), self.rollup_path, "window_date")
         return self
 
     def appended(self, spark: SparkSession) -> DataFrame:
@@ -93,7 +97,7 @@ class IngestTables:
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         """The effective ledger with its ``event_date`` column."""
-        own = self.appended(spark)
+        own = self.appended(spark).drop("stream", "batch_id")
         if not self.base_ledger:
             return own
         base = spark.read.parquet(self.base_ledger).select(
@@ -101,185 +105,117 @@ class IngestTables:
         return base.unionByName(own)
 
     def rollup(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.rollup_path)
+        """The minute rollup with its ``window_date`` column, each window as last computed."""
+        schema = with_window_date(window_rollup(self.ledger(spark), MINUTE)).schema
+        return newest_windows(spark.read.schema(schema).parquet(self.rollup_path))
+
+    def batch_stats(self, spark: SparkSession) -> DataFrame:
+        """Deliveries, rejections, conflicts and committed events of every batch.
+
+        Committed events are counted on the ledger, so a batch that was
+        retried after its append still shows all that it brought.
+        """
+        brought = self.appended(spark).groupBy("stream", "batch_id").agg(F.count(F.lit(1)).alias("committed"))
+        return spark.read.parquet(self.stats_path).join(brought, ["stream", "batch_id"], "left") \
+            .fillna(0, ["committed"])
 
 
 @dataclass(frozen=True)
 class BatchResult:
+    """Counts of one run of a batch; ``committed`` are the events that this run added."""
+
     batch_id: int
     deliveries: int
     rejected: int
     conflicts: int
     committed: int
-    touched_dates: tuple[date, ...]
-
 
-def seed_rollup(spark: SparkSession, tables: IngestTables) -> None:
-    """Build the whole rollup from the current ledger (first start over an existing ledger)."""
-    store_rollup(window_rollup(tables.ledger(spark), MINUTE), tables.rollup_path)
 
+def refresh_windows(spark: SparkSession, tables: IngestTables, valid: DataFrame) -> None:
+    """Recompute the minute windows of the ``valid`` deliveries from the ledger and append them.
 
-def refresh_rollup(spark: SparkSession, tables: IngestTables, dates: list[date]) -> None:
-    """Recompute the rollup partitions of ``dates`` from the ledger and replace them."""
-    if not dates:
-        return
-    # The event-time bounds let the scan of an unpartitioned base snapshot skip
-    # row groups by their statistics; the date list prunes appended partitions.
-    low = datetime.combine(min(dates), time.min, timezone.utc)
-    high = datetime.combine(max(dates), time.min, timezone.utc) + timedelta(days=1)
-    events = tables.ledger(spark).filter(
-        (F.col("event_timestamp") >= F.lit(low)) & (F.col("event_timestamp") < F.lit(high))
-        & F.col("event_date").isin(dates))
-    store_rollup(window_rollup(events, MINUTE), tables.rollup_path)
-
-
-# Touched minutes are merged into at most this many event-time ranges for the
-# pushed-down ledger filter; beyond it, one range from first to last is used.
-MAX_PUSHED_RANGES = 64
-# When a batch touches more than this share of the minutes of its dates,
-# rebuilding those dates whole is cheaper than merging windows (and as exact).
-DENSE_SHARE = 0.25
-
-
-def _minute_ranges(minutes: list[datetime]) -> list[tuple[datetime, datetime]]:
-    """Consecutive minutes merged into half-open ranges."""
-    ranges: list[list[datetime]] = []
-    step = timedelta(seconds=MINUTE)
-    for m in minutes:
-        if ranges and ranges[-1][1] == m:
-            ranges[-1][1] = m + step
-        else:
-            ranges.append([m, m + step])
-    if len(ranges) > MAX_PUSHED_RANGES:
-        return [(ranges[0][0], ranges[-1][1])]
-    return [(a, b) for a, b in ranges]
-
-
-def refresh_windows(spark: SparkSession, tables: IngestTables, minutes: list[datetime], key: str) -> None:
-    """Recompute the touched minute windows from the ledger and replace their date partitions.
-
-    Only the ledger rows of the touched windows are aggregated, read through
-    event-time ranges that the parquet scan can use to skip files and row
-    groups.  The new content of each touched date partition (its untouched
-    rows plus the recomputed windows) is staged completely before any
-    partition is replaced: a retry after a crash while staging recomputes
-    it, and a retry after a crash while replacing re-applies the staged
-    content, so partitions are never lost half-way.  Needs a rollup that
-    already covers the ledger (see :func:`seed_rollup`).
+    The touched windows stay a DataFrame.  Only the first and last event time
+    come to the driver, as integers, for a filter that the ledger's scan can
+    use to skip files and row groups.
     """
-    if not minutes:
+    low, high = valid.agg(F.min(F.unix_micros("event_timestamp")), F.max(F.unix_micros("event_timestamp"))).first()
+    if low is None:
         return
-    minutes = [m.astimezone(timezone.utc) if m.tzinfo else m.replace(tzinfo=timezone.utc) for m in minutes]
-    staging = f"{tables.root}/_staging/rollup-{key}"
-    if not committed(spark, staging):
-        dates = sorted({m.date() for m in minutes})
-        in_ranges = F.lit(False)
-        for low, high in _minute_ranges(minutes):
-            in_ranges = in_ranges | ((F.col("event_timestamp") >= F.lit(low)) & (F.col("event_timestamp") < F.lit(high)))
-        touched = spark.createDataFrame([(m,) for m in minutes], "window_start timestamp")
-        events = tables.ledger(spark).filter(in_ranges & F.col("event_date").isin(dates))
-        recomputed = window_rollup(events.join(
-            touched.withColumnRenamed("window_start", "_w"),
-            floor_time("event_timestamp", MINUTE) == F.col("_w"), "left_semi"), MINUTE)
-        parts = with_window_date(recomputed)
-        if path_exists(spark, tables.rollup_path):
-            stored = spark.read.parquet(tables.rollup_path).filter(F.col("window_date").isin(dates))
-            parts = stored.join(touched, "window_start", "left_anti").unionByName(parts)
-        parts.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    overwrite_partitions(staged, tables.rollup_path, "window_date")
-    remove_staged(spark, staging)
+    minute = floor_time("event_timestamp", MINUTE)
+    touched = valid.select(utc_date("event_timestamp").alias("event_date"), minute.alias("minute")).distinct()
+    first, last = (floor_time(F.timestamp_micros(F.lit(t)), MINUTE) for t in (low, high))
+    events = tables.ledger(spark).filter(
+        (F.col("event_timestamp") >= first) & (F.col("event_timestamp") < last + F.expr("INTERVAL 1 MINUTE")))
+    events = events.withColumn("minute", minute).join(touched, ["event_date", "minute"], "left_semi")
+    append_by(with_window_date(window_rollup(events, MINUTE)), tables.rollup_path, "window_date")
 
 
 def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables: IngestTables,
                  ingested_at: datetime | None = None,
                  order: tuple[str, ...] = DELIVERY_ORDER,
                  after_ledger_append: Callable[[int], None] | None = None,
-                 stream: str = "batch", rollup: str = "windows") -> BatchResult:
+                 stream: str = "batch") -> BatchResult:
     """Ingest one batch of topic messages; safe to retry with the same ``batch_id``.
 
     Quarantine and statistics rows are keyed by ``(stream, batch_id)``, so a
     retried batch replaces its own rows and a stream restarted under a new
     checkpoint (whose batch IDs start again at 0) keeps the older ones.
-    Delivery counts and the touched dates are observed on the quarantine
-    write, and the committed count on the ledger append; both writes read
-    materialised data with no shuffle below the observation, so it always
-    fires.
     ``after_ledger_append`` is called between steps 3 and 4 (a hook for
-    monitoring or fault injection).  ``rollup`` chooses step 4: ``windows``
-    (the default; needs a rollup that already covers the ledger, see
-    :func:`seed_rollup`) recomputes the touched windows, unless they are a
-    large share of their dates' minutes, when whole dates are rebuilt;
-    ``dates`` always rebuilds whole dates.
+    monitoring or fault injection).
     """
-    if rollup not in ("windows", "dates"):
-        raise ValueError("rollup must be 'windows' or 'dates'")
     stamp = ingested_at or datetime.now(timezone.utc)
-    decoded = decode_orders(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = (F.lit(stream).alias("stream"), F.lit(batch_id).cast("long").alias("batch_id"))
+    kept: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
+
     try:
         # Step 1: rejected deliveries, unchanged, under the batch's ID.
-        batch = F.lit(batch_id).cast("long").alias("batch_id")
-        key = F.lit(stream).alias("stream")
-        seen = Observation(f"deliveries-{batch_id}")
-        valid_date = F.when(F.col("is_valid"), utc_date("event_timestamp"))
-        valid_minute = F.when(F.col("is_valid"), floor_time("event_timestamp", MINUTE))
-        observed = decoded.observe(seen, F.count(F.lit(1)).alias("deliveries"),
-                                   F.count_if(~F.col("is_valid")).alias("rejected"),
-                                   F.collect_set(valid_date).alias("dates"),
-                                   F.collect_set(valid_minute).alias("minutes"))
-        rejected = observed.filter(~F.col("is_valid")).select(*messages.columns, key, batch)
-        overwrite_partitions(rejected, tables.rejected_path, "stream", "batch_id")
+        decoded = keep(decode_orders(messages))
+        deliveries, n_rejected = decoded.agg(F.count(F.lit(1)), F.count_if(~F.col("is_valid"))).first()
+        overwrite_partitions(decoded.filter(~F.col("is_valid")).select(*messages.columns, *batch),
+                             tables.rejected_path, "stream", "batch_id")
 
         # Step 2: conflicts against the stored payloads of the batch's IDs.
         valid = payloads(decoded.filter("is_valid"), keep=order)
-        known = known_payloads(tables.ledger(spark), valid)
+        known = keep(known_payloads(tables.ledger(spark), valid))
         first = first_deliveries(valid, order=order)
-        conflicts = conflicting_deliveries(valid, accepted_payloads(first, known)).select(
-            *CONFLICT_COLUMNS, key, batch)
+        conflicts = keep(conflicting_deliveries(valid, accepted_payloads(first, known)).select(
+            *CONFLICT_COLUMNS, *batch))
+        n_conflicts = conflicts.count()
         overwrite_partitions(conflicts, tables.conflicts_path, "stream", "batch_id")
-        n_conflicts = spark.read.schema(conflicts.schema).parquet(tables.conflicts_path).filter(
-            (F.col("stream") == stream) & (F.col("batch_id") == batch_id)).count()
-
-        # Step 3: materialise the new events before appending, so the anti
-        # join is never re-evaluated against its own output.
-        staging = f"{tables.root}/_staging/{stream}-{batch_id}"
-        fresh = stage(spark, new_events(first, known).select(
-            *PAYLOAD_COLUMNS, F.lit(stamp).alias("ingested_at"),
-            utc_date("event_timestamp").alias("event_date")), staging)
-        committed = Observation(f"committed-{batch_id}")
-        fresh.observe(committed, F.count(F.lit(1)).alias("committed")).write.mode("append") \
-            .partitionBy("event_date").parquet(tables.ledger_path)
-        remove_staged(spark, staging)
+
+        # Step 3: the ledger's files were listed before the append, so the new
+        # events stay the same even if a lost executor's share is computed again.
+        fresh = keep(new_events(first, known).select(
+            *PAYLOAD_COLUMNS, F.lit(stamp).alias("ingested_at"), *batch,
+            utc_date("event_timestamp").alias("event_date")))
+        n_committed = fresh.count()
+        append_by(fresh, tables.ledger_path, "event_date")
         if after_ledger_append is not None:
             after_ledger_append(batch_id)
 
         # Step 4: recompute every window the batch touches, new events or not.
-        dates = sorted(seen.get["dates"])
-        minutes = sorted(seen.get["minutes"])
-        if rollup == "windows" and len(minutes) <= DENSE_SHARE * len(dates) * (86400 // MINUTE):
-            refresh_windows(spark, tables, minutes, f"{stream}-{batch_id}")
-        else:
-            refresh_rollup(spark, tables, dates)
-
-        result = BatchResult(batch_id, seen.get["deliveries"], seen.get["rejected"],
-                             n_conflicts, committed.get["committed"], tuple(dates))
-        stats = spark.createDataFrame(
-            [(stream, batch_id, result.deliveries, result.rejected, result.conflicts,
-              result.committed, stamp)],
-            "stream string, batch_id long, deliveries long, rejected long, conflicts long, "
-            "committed long, ingested_at timestamp")
+        refresh_windows(spark, tables, valid)
+
+        stats = spark.range(1).select(*batch, F.lit(deliveries).cast("long").alias("deliveries"),
+                                      F.lit(n_rejected).cast("long").alias("rejected"),
+                                      F.lit(n_conflicts).cast("long").alias("conflicts"),
+                                      F.lit(stamp).alias("ingested_at"))
         overwrite_partitions(stats, tables.stats_path, "stream", "batch_id")
-        return result
+        return BatchResult(batch_id, deliveries, n_rejected, n_conflicts, n_committed)
     finally:
-        decoded.unpersist()
+        for df in kept:
+            df.unpersist()
 
 
 def start_ingest(spark: SparkSession, messages: DataFrame, tables: IngestTables, checkpoint: str,
                  trigger: dict | None = None,
                  order: tuple[str, ...] = DELIVERY_ORDER,
                  after_ledger_append: Callable[[int], None] | None = None,
-                 prepare: Callable[[DataFrame], DataFrame] | None = None,
-                 rollup: str = "windows") -> StreamingQuery:
+                 prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Run :func:`ingest_batch` on every micro-batch of a streaming topic.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default every 10
@@ -294,7 +230,7 @@ def start_ingest(spark: SparkSession, messages: DataFrame, tables: IngestTables,
         if prepare is not None:
             batch = prepare(batch)
         ingest_batch(spark, batch, batch_id, tables, order=order,
-                     after_ledger_append=after_ledger_append, stream=stream, rollup=rollup)
+                     after_ledger_append=after_ledger_append, stream=stream)
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import subprocess
+import sys
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -100,6 +102,7 @@ def test_retry_after_crash_between_ledger_and_rollup(spark, scratch):
     assert store.ledger(spark).count() == 3
     ingest_batch(spark, messages(spark, first_batch()), 0, store)
     assert store.ledger(spark).count() == 3
+    assert [s.committed for s in store.batch_stats(spark).collect()] == [3]
     assert reconcile(store.ledger(spark), store.rollup(spark).drop("window_date")).count() == 0
 
 
@@ -132,8 +135,9 @@ def test_stream_restarts_with_kept_and_new_checkpoint(spark, scratch):
     q.awaitTermination()
     assert store.ledger(spark).count() == 4
     # Four batches over both checkpoints, each with one rejected message.
-    stats = spark.read.parquet(store.stats_path).collect()
+    stats = store.batch_stats(spark).collect()
     assert len(stats) == 4 and sum(s.rejected for s in stats) == 4
+    assert sorted(s.committed for s in stats) == [0, 0, 1, 3]
 
 
 def test_line_files_keep_line_order(spark, scratch):
@@ -151,26 +155,48 @@ def test_line_files_keep_line_order(spark, scratch):
     assert spark.read.parquet(store.conflicts_path).count() == 1
 
 
-def test_crash_while_replacing_rollup_partitions_heals_from_staging(spark, scratch, monkeypatch):
-    import orderlens.streaming.ingest as ingest_module
-
+def test_new_checkpoint_heals_a_crash_before_the_rollup_append(spark, scratch, monkeypatch):
     store = _store(spark, scratch)
-    ingest_batch(spark, messages(spark, first_batch()), 0, store)
-    real = ingest_module.overwrite_partitions
-    calls = {"n": 0}
+    ingest_batch(spark, messages(spark, first_batch()), 0, store, stream="old")
+    late = [order(event_id="7b8c9d0e-1f2a-4b3c-8d4e-6f7a8b9c0d1e", ts="2026-09-25T12:00:40Z")]
 
-    def crash_on_rollup(df, path, *parts):
-        if path == store.rollup_path:
-            calls["n"] += 1
-            raise RuntimeError("made-up crash while replacing partitions")
-        return real(df, path, *parts)
+    def crash(*_args):
+        raise RuntimeError("made-up crash before the windows are appended")
 
-    late = [order(event_id="7b8c9d0e-1f2a-4b3c-8d4e-6f7a8b9c0d1e", ts="2026-09-25T12:00:40Z")]
-    monkeypatch.setattr(ingest_module, "overwrite_partitions", crash_on_rollup)
-    with pytest.raises(RuntimeError):
-        ingest_batch(spark, messages(spark, late, 50), 1, store)
-    monkeypatch.setattr(ingest_module, "overwrite_partitions", real)
-    ingest_batch(spark, messages(spark, late, 50), 1, store)
-    assert calls["n"] == 1
+    with monkeypatch.context() as patched:
+        patched.setattr("orderlens.streaming.ingest.refresh_windows", crash)
+        with pytest.raises(RuntimeError):
+            ingest_batch(spark, messages(spark, late, 50), 1, store, stream="old")
+    ingest_batch(spark, messages(spark, first_batch() + late), 0, store, stream="new")
     assert reconcile(store.ledger(spark), store.rollup(spark).drop("window_date")).count() == 0
     assert overall(spark, store)[0][1] == 3
+
+
+def test_new_tables_start_with_the_windows_of_the_base_ledger(spark, scratch):
+    old = _store(spark, scratch)
+    ingest_batch(spark, messages(spark, first_batch()), 0, old)
+    old.ledger(spark).drop("event_date").write.parquet(f"{scratch}/base")
+    store = IngestTables(f"{scratch}/next", f"{scratch}/base").create(spark)
+    assert overall(spark, store) == overall(spark, old)
+
+
+OUTSIDE_UTC = """
+import sys
+from pyspark.sql import SparkSession
+from orderlens.operators.audit import reconcile
+from orderlens.streaming.ingest import IngestTables, ingest_batch
+from tests.test_streaming import first_batch, messages, order
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").getOrCreate())
+store = IngestTables(sys.argv[1]).create(spark)
+ingest_batch(spark, messages(spark, first_batch()), 0, store)
+late = [order(event_id="7b8c9d0e-1f2a-4b3c-8d4e-6f7a8b9c0d1e", ts="2026-09-25T12:00:40Z")]
+ingest_batch(spark, messages(spark, late, 50), 1, store)
+assert reconcile(store.ledger(spark), store.rollup(spark).drop("window_date")).count() == 0
+assert store.rollup(spark).filter("dimension = 'all'").agg({"order_count": "sum"}).first()[0] == 4
+"""
+
+
+def test_rollup_follows_the_ledger_in_a_process_outside_utc(scratch):
+    env = {**os.environ, "TZ": "Asia/Kolkata", "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", OUTSIDE_UTC, f"{scratch}/tables"], env=env, check=True, timeout=300)
