@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.config import MINUTE
 from orderlens.functions.metrics import with_ratios
 from orderlens.functions.time import floor_time, seconds_between
-from orderlens.operators.quantiles import exact_quantiles
+from orderlens.operators.quantiles import exact_percentiles
 from orderlens.schemas import REVENUE, ROLLUP_KEY
 
 COMPARED = ("order_count", "completed_order_count", "completed_revenue", "failed_order_count",
@@ -120,21 +120,21 @@ def first_seen(send_log: DataFrame, sightings: DataFrame) -> DataFrame:
         "latency_us", F.unix_micros("seen_at") - F.unix_micros("sent_at"))
 
 
-def ingest_latency(spark: SparkSession, send_log: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Per store: events, nearest-rank p50 and p95 and the maximum latency, in seconds."""
-    lat = first_seen(send_log, sightings).select("store", "latency_us").cache()
-    try:
-        totals = lat.groupBy("store").agg(F.count(F.lit(1)).alias("events"),
-                                          (F.max("latency_us") / 1e6).alias("max_latency"))
-        q = exact_quantiles(spark, lat, "store", "latency_us", (0.5, 0.95))
-        qs = q.groupBy("store").agg(
-            (F.max(F.when(F.col("quantile") == 0.5, F.col("value"))) / 1e6).alias("p50"),
-            (F.max(F.when(F.col("quantile") == 0.95, F.col("value"))) / 1e6).alias("p95"))
-        # The refinement rounds above read the cached latencies; the returned
-        # plan recomputes them once, after the cache is released.
-        return totals.join(qs, "store").select("store", "events", "p50", "p95", "max_latency")
-    finally:
-        lat.unpersist()
+def ingest_latency(send_log: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Per store: events, nearest-rank p50 and p95 and the maximum latency, in seconds.
+
+    A store that saw none of the sent events has 0 events and no latencies.
+    """
+    lat = first_seen(send_log, sightings)
+    totals = lat.groupBy("store").agg(F.count(F.lit(1)).alias("events"), (F.max("latency_us") / 1e6).alias("max_latency"))
+    found = exact_percentiles(lat, "store", "latency_us", (50, 95)).groupBy("store").agg(
+        *[(F.max(F.when(F.col("percent") == p, F.col("value"))) / 1e6).alias(f"p{p}") for p in (50, 95)])
+    return _every_store(sightings, totals.join(found, "store"))
+
+
+def _every_store(sightings: DataFrame, latencies: DataFrame) -> DataFrame:
+    return sightings.select("store").distinct().join(latencies, "store", "left").select(
+        "store", F.coalesce("events", F.lit(0).cast("long")).alias("events"), "p50", "p95", "max_latency")
 
 
 def ingest_latency_approx(send_log: DataFrame, sightings: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -143,12 +143,12 @@ def ingest_latency_approx(send_log: DataFrame, sightings: DataFrame, accuracy: i
     The rank error of each percentile is at most ``events / accuracy``.
     """
     lat = first_seen(send_log, sightings)
-    return lat.groupBy("store").agg(
+    return _every_store(sightings, lat.groupBy("store").agg(
         F.count(F.lit(1)).alias("events"),
         (F.percentile_approx("latency_us", [0.5, 0.95], accuracy)).alias("_q"),
         (F.max("latency_us") / 1e6).alias("max_latency"),
     ).select("store", "events", (F.col("_q")[0] / 1e6).alias("p50"),
-             (F.col("_q")[1] / 1e6).alias("p95"), "max_latency")
+             (F.col("_q")[1] / 1e6).alias("p95"), "max_latency"))
 
 
 def ingest_throughput(send_log: DataFrame, sightings: DataFrame, store: str = "ledger") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.orders import event_time, order_is_valid
 from orderlens.schemas import PAYLOAD_COLUMNS, WIRE_ORDER
@@ -20,7 +21,7 @@ def decode_orders(messages: DataFrame, value: str = "value") -> DataFrame:
 
     Keys match case-sensitively.  A missing key, a JSON null, or a value
     that does not parse into its type gives a null field; a message that is
-    not a JSON object gives null everywhere.  Input columns are kept, except
+    not exactly one JSON object gives null everywhere.  Input columns are kept, except
     those the decoded fields replace.
     """
     # The parse sits in a one-row generator: filters on the decoded fields
@@ -28,8 +29,12 @@ def decode_orders(messages: DataFrame, value: str = "value") -> DataFrame:
     # instead of once per field a pushed-down predicate mentions.
     replaced = set(WIRE_FIELDS) | {"event_timestamp", "is_valid"}
     kept = [F.col(c) for c in messages.columns if c not in replaced and c != "_order"]
-    parsed = messages.select(*kept, F.explode(F.array(
-        F.from_json(F.col(value).cast("string"), WIRE_ORDER, JSON_OPTIONS))).alias("_order"))
+    # In brackets, text after an object breaks the syntax and further objects
+    # show as further elements; the reader would ignore both otherwise.
+    listed = F.from_json(F.concat(F.lit("["), F.col(value).cast("string"), F.lit("]")),
+                         T.ArrayType(WIRE_ORDER), JSON_OPTIONS)
+    only = F.transform(F.array(listed), lambda orders: F.when(F.size(orders) == 1, orders[0]))
+    parsed = messages.select(*kept, F.explode(only).alias("_order"))
     fields = [F.col(f"_order.{name}").alias(name) for name in WIRE_FIELDS]
     decoded = parsed.select(*kept, *fields)
     decoded = decoded.withColumn("event_timestamp", event_time(F.col("timestamp")))

@@ -1,67 +1,34 @@
-"""Exact nearest-rank quantiles of integer values per group, without sorting a group in one task.
-
-The value at rank ``r`` is found by histogram refinement: each round counts
-the values of the current candidate range in at most ``buckets`` equal
-buckets (a map-side-combined aggregation), keeps the bucket that holds rank
-``r``, and narrows the range to it.  After a few rounds the range is one
-value wide.  Only bucket counts reach the driver, so a group holding a
-third of all rows costs the same as any other.
-"""
+"""Exact nearest-rank percentiles of integer values per group, without sorting a group in one task."""
 
 from __future__ import annotations
 
-from fractions import Fraction
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_TARGETS = 10_000
 
+def _holding_rank(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The rows of ``counts`` whose share of the values, in ascending order, holds ``rank``.
 
-def nearest_rank(q: float, n: int) -> int:
-    """Position ``ceil(q * n)``, at least 1, computed exactly."""
-    frac = Fraction(str(q)) * n
-    return max(1, -(-frac.numerator // frac.denominator))
+    ``rank`` comes out counted from the start of that row.
+    """
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy(value)) - F.col("count")
+    placed = counts.withColumn("rank", F.col("rank") - before)
+    return placed.filter((F.col("rank") >= 1) & (F.col("rank") <= F.col("count")))
 
 
-def exact_quantiles(spark: SparkSession, df: DataFrame, group: str, value: str,
-                    quantiles: tuple[float, ...], buckets: int = 4096) -> DataFrame:
-    """``(group, quantile, value)`` rows: the nearest-rank value of each quantile per group.
+def exact_percentiles(df: DataFrame, group: str, value: str, percents: tuple[int, ...],
+                      width: int = 1_000_000) -> DataFrame:
+    """``(group, percent, value)`` rows: the value at position ``ceil(percent * n / 100)``, at least 1.
 
-    ``value`` must be an integer column without nulls; ``df`` is read once
-    per round, so it should be cached or cheap to recompute.
+    Values are first counted in bins of ``width``, then one by one in the bins
+    that hold a percentile.  Both counts are combined before the shuffle, so a
+    task orders bins or distinct values of one bin, never a group's rows.
     """
-    stats = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"),
-                                  F.max(value).alias("hi")).collect()
-    if len(stats) * len(quantiles) > MAX_TARGETS:
-        raise ValueError("too many groups for exact quantiles; use approximate ones")
-    # target -> [group value, quantile, lo, hi, remaining rank]
-    targets = {}
-    for row in stats:
-        for q in quantiles:
-            targets[(row[group], q)] = [row["lo"], row["hi"], nearest_rank(q, row["n"])]
-    while any(t[0] < t[1] for t in targets.values()):
-        open_targets = [(g, q, t[0], -(-(t[1] - t[0] + 1) // buckets))
-                        for (g, q), t in targets.items() if t[0] < t[1]]
-        bounds = spark.createDataFrame(
-            open_targets, f"{group} {df.schema[group].dataType.simpleString()}, q double, "
-                          "lo long, width long")
-        hits = df.select(group, F.col(value).alias("_v")).join(F.broadcast(bounds), group)
-        hits = hits.filter((F.col("_v") >= F.col("lo"))
-                           & (F.col("_v") < F.col("lo") + F.col("width") * buckets))
-        counts = hits.groupBy(group, "q", ((F.col("_v") - F.col("lo")) / F.col("width"))
-                              .cast("long").alias("b")).count().collect()
-        per_target: dict = {}
-        for r in counts:
-            per_target.setdefault((r[group], r["q"]), []).append((r["b"], r["count"]))
-        for g, q, lo, width in open_targets:
-            t = targets[(g, q)]
-            seen = 0
-            for b, c in sorted(per_target.get((g, q), [])):
-                if seen + c >= t[2]:
-                    t[0], t[1], t[2] = lo + b * width, min(t[1], lo + (b + 1) * width - 1), t[2] - seen
-                    break
-                seen += c
-    rows = [(g, q, t[0]) for (g, q), t in targets.items()]
-    return spark.createDataFrame(
-        rows, f"{group} {df.schema[group].dataType.simpleString()}, quantile double, value long")
+    binned = df.select(group, F.col(value).alias("value"), F.floor(F.col(value) / width).alias("bin"))
+    bins = binned.groupBy(group, "bin").count()
+    total = F.sum("count").over(Window.partitionBy(group))
+    ranked = bins.withColumn("total", total).withColumn("percent", F.explode(F.array(*map(F.lit, percents))))
+    ranked = ranked.withColumn("rank", F.greatest(F.lit(1), F.ceil(F.col("percent") * F.col("total") / 100)))
+    found = _holding_rank(ranked, [group, "percent"], "bin").select(group, "percent", "bin", "rank")
+    near = binned.join(found, [group, "bin"]).groupBy(group, "percent", "rank", "value").count()
+    return _holding_rank(near, [group, "percent"], "value").select(group, "percent", "value")

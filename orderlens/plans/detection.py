@@ -120,8 +120,8 @@ def anomaly_page(spark: SparkSession, tables: str, start: str = REPORT_START, en
     rng = TimeRange.of(start, end)
     reports.check_page(limit, offset)
     heartbeat = read_table(spark, tables, "detector_heartbeat")
-    _, last_run = det.active_version(heartbeat)
-    active = det.active_checks(read_table(spark, tables, "verdict_history"), heartbeat)
+    version, last_run = det.active_version(heartbeat)
+    active = read_table(spark, tables, "verdict_history").filter(F.col("detector_version") == F.lit(version))
     counts = det.check_counts(active, rng).first()
     rows = det.filter_checks(active, rng, status)
     order = [F.col("window_start").desc(), F.col("detector").asc()]
@@ -152,10 +152,10 @@ def verdict_status_by_version(spark: SparkSession, tables: str, start: str = REP
 def _health(spark: SparkSession, tables: str, start: str, end: str, now: str) -> dict:
     heartbeat = read_table(spark, tables, "detector_heartbeat")
     try:
-        _, last_run = det.active_version(heartbeat)
+        version, last_run = det.active_version(heartbeat)
     except RuntimeError:
         return det.health_state(None, None, instant(now))
-    active = det.active_checks(read_table(spark, tables, "verdict_history"), heartbeat)
+    active = read_table(spark, tables, "verdict_history").filter(F.col("detector_version") == F.lit(version))
     counts = det.check_counts(active, TimeRange.of(start, end)).first().asDict()
     return det.health_state(counts, last_run, instant(now))
 

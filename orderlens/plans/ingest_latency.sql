@@ -10,8 +10,12 @@ WITH sent AS (
          count(*) OVER (PARTITION BY store) AS n
   FROM lat
 )
-SELECT store, CAST(max(n) AS BIGINT) AS events,
-       max(CASE WHEN pos = (n + 1) // 2 THEN us END) / 1e6 AS p50,
-       max(CASE WHEN pos = (95 * n + 99) // 100 THEN us END) / 1e6 AS p95,
-       max(us) / 1e6 AS max_latency
-FROM r GROUP BY store
+, found AS (
+  SELECT store, CAST(max(n) AS BIGINT) AS events,
+         max(CASE WHEN pos = (n + 1) // 2 THEN us END) / 1e6 AS p50,
+         max(CASE WHEN pos = (95 * n + 99) // 100 THEN us END) / 1e6 AS p95,
+         max(us) / 1e6 AS max_latency
+  FROM r GROUP BY store
+)
+SELECT store, coalesce(events, 0) AS events, p50, p95, max_latency
+FROM (SELECT DISTINCT store FROM sightings) LEFT JOIN found USING (store)

@@ -42,7 +42,7 @@ def _line_source(lines: DataFrame) -> DataFrame:
     return lines.select(
         F.col("_metadata.file_modification_time").alias("published_at"),
         F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").cast("int").alias("msg_partition"),
+        F.col("_metadata.file_block_start").alias("msg_partition"),
         F.col("value"),
     )
 

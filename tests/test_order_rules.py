@@ -1,7 +1,9 @@
 """Rules on messages and audits, on rows worked out by hand."""
 
 from orderlens.functions.orders import event_time
-from orderlens.operators.audit import ingest_throughput
+from orderlens.operators.audit import ingest_latency, ingest_throughput
+from orderlens.operators.orders import decode_orders
+from orderlens.operators.quantiles import exact_percentiles
 from orderlens.operators.reports import for_dimension
 
 
@@ -23,3 +25,27 @@ def test_long_product_names_can_be_looked_up(spark):
     name = "x" * 400
     rollup = spark.createDataFrame([("product", name, 1)], "dimension string, dimension_value string, order_count int")
     assert for_dimension(rollup, "product", name).count() == 1
+
+
+def test_only_a_single_object_is_an_order(spark):
+    # Made-up messages for the test.
+    one = '{"city": "Pune", "quantity": "two"}'
+    texts = [one, f" {one}\n", f"{one} and more", f"{one}{one}", f"{one},{one}", f"[{one}]", "", "null", None, "{}"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
+    assert [r.city for r in decode_orders(rows).orderBy("i").collect()] == ["Pune", "Pune"] + [None] * 8
+
+
+def test_a_store_without_sent_events_has_a_row(spark):
+    sent = spark.sql("SELECT 'A' event_id, 'r' run_id, timestamp'2026-03-01 00:00:10' sent_at")
+    seen = spark.sql("SELECT * FROM VALUES ('a', 'ledger', timestamp'2026-03-01 00:00:12'), "
+                     "('b', 'archive', timestamp'2026-03-01 00:00:12') AS t(event_id, store, observed_at)")
+    assert sorted(map(tuple, ingest_latency(sent, seen).collect())) == [
+        ("archive", 0, None, None, None), ("ledger", 1, 2.0, 2.0, 2.0)]
+
+
+def test_percentiles_by_nearest_rank(spark):
+    values = [-5, -5, 0, 3, 3, 3, 12, 25, 25, 100]
+    rows = spark.createDataFrame([("a", v) for v in values] + [("b", 7)], "g string, v long")
+    found = exact_percentiles(rows, "g", "v", (10, 50, 70, 95), width=10).collect()
+    assert sorted(map(tuple, found)) == [("a", 10, -5), ("a", 50, 3), ("a", 70, 12), ("a", 95, 100),
+                                         ("b", 10, 7), ("b", 50, 7), ("b", 70, 7), ("b", 95, 7)]
