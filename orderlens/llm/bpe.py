@@ -24,16 +24,18 @@ from tokenizers import Tokenizer
 
 from orderlens.llm.frames import narrow, slices, starts_of
 
-#: Words of byte-level BPE: contractions, letters, digits, other characters, white space.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
 #: Scripts whose letters and digits are the same in every Unicode version in use. Other texts
 #: are cut by the tokenizer itself, which is slower.
 STABLE = regex.compile(
     "[\u0000-ԯ֐-׿ؠ-ۿऀ-ॿ฀-๿Ḁ-⁯₠-⯿"
-    "　-ㄯ㐀-䶵一-鿕가-힣ﬀ-ﬆ＀-￯\U0001f300-\U0001f64f]*"
+    "　-ㄯ㐀-䶵一-鿕가-힣ﬀ-ﬆ＀-￯\U0001f300-\U0001f64f]+"
 )
 
+#: Kinds of characters that words are made of. UNSTABLE ones are outside of STABLE.
+OTHER, LETTER, DIGIT, SPACE, UNSTABLE = range(5)
+#: What follows the apostrophe in endings that are words of their own.
+ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
+
 #: Distinct words that a Python worker remembers at most; it then starts a new table.
 TABLE_WORDS = 300_000
 
@@ -42,6 +44,47 @@ TABLE_WORDS = 300_000
 SLICE_ROWS = 500
 
 
+@lru_cache(maxsize=1)
+def kinds_of_characters() -> np.ndarray:
+    """The kind of every code point."""
+    kinds = np.full(0x110000, UNSTABLE, np.uint8)
+    every = "".join(map(chr, range(len(kinds))))
+    for run in STABLE.finditer(every):
+        kinds[run.start() : run.end()] = OTHER
+    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", DIGIT), (r"\s+", SPACE)):
+        for run in regex.finditer(pattern, every):
+            part = kinds[run.start() : run.end()]
+            part[part != UNSTABLE] = kind
+    return kinds
+
+
+def word_starts(characters: np.ndarray, kinds: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Marks the characters that begin a word of byte-level BPE; first marks those that begin a text.
+
+    A word is a run of one kind, with the single space before it if there is one. Longer white
+    space is a word without its last character. An apostrophe that begins a word takes an ending.
+    """
+    n = len(characters)
+    space = kinds == SPACE
+    changes = np.ones(n, bool)
+    changes[1:] = kinds[1:] != kinds[:-1]
+    starts = changes.copy()
+    starts[1:] &= space[1:] | (characters[:-1] != ord(" "))
+    starts[:-1] |= space[:-1] & ~space[1:] & ~first[1:]
+    starts |= first
+
+    quotes = np.flatnonzero(starts & (characters == ord("'")))
+    padded, begins = np.append(characters, [0, 0]), np.append(first, [True, True])
+    for ending in ENDINGS:
+        found = quotes
+        for i, letter in enumerate(ending, 1):
+            found = found[(padded[found + i] == ord(letter)) & ~begins[found + i]]
+        starts[found + 1] = False
+        after = found + len(ending) + 1
+        starts[after[after < n]] = True
+    return starts
+
+
 class WordTable:
     """Ids of the distinct words met so far."""
 
@@ -60,31 +103,49 @@ class WordTable:
         self.codes: dict[str, int] = {}
         self.ids = pa.array([], pa.list_(pa.int32()))
 
-    def words(self, text: str) -> list[str]:
-        if self.has_added and self.added.search(text):
-            return list(chain.from_iterable([part] if part in self.special else self.plain_words(part)
-                                            for part in self.added.split(text)))
-        return self.plain_words(text)
-
-    def plain_words(self, text: str) -> list[str]:
-        if STABLE.fullmatch(text):
-            return WORDS.findall(text)
-        return [text[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    def encode(self, texts: list[str]) -> pa.ListArray:
+    def cut(self, text: str) -> list[str]:
+        """The words of one text by the tokenizer's own rules, special tokens included."""
+        parts = self.added.split(text) if self.has_added else [text]
+        return list(chain.from_iterable(
+            [part] if part in self.special else [part[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+            for part in parts))
+
+    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts in order, and how many each text has."""
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = texts.buffers()[2].slice(offsets[0], offsets[-1] - offsets[0]) if offsets[-1] > offsets[0] else pa.py_buffer(b"")
+        joined = str(data, "utf-8")
+        characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        kinds = kinds_of_characters()[characters]
+        if (kinds == UNSTABLE).any() or (self.has_added and self.added.search(joined)):
+            if len(texts) > 1:
+                halves = [self.words(half) for half in (texts.slice(0, len(texts) // 2), texts.slice(len(texts) // 2))]
+                return pa.concat_arrays([words for words, _ in halves]), np.concatenate([counts for _, counts in halves])
+            found = self.cut(joined)
+            return pa.array(found, pa.large_string()), np.array([len(found)])
+
+        place = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+        bounds = offsets - offsets[0]
+        first = np.zeros(len(characters), bool)
+        first[np.searchsorted(place, bounds[:-1][np.diff(bounds) > 0])] = True
+        starts = np.append(place[word_starts(characters, kinds, first)], len(data))
+        words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), data])
+        return words, np.diff(np.searchsorted(starts, bounds))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of every text, given as large strings without nulls."""
         if len(self.codes) > TABLE_WORDS:
             self.forget()
-        split = [self.words(text) for text in texts]
-        words = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        found, counts = self.words(texts)
+        words = found.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if new := [word for word in distinct if word not in self.codes]:
             encodings = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
             self.ids = pa.concat_arrays([self.ids, pa.array([encoding.ids for encoding in encodings], self.ids.type)])
         places = np.fromiter(map(self.codes.__getitem__, distinct), np.int64, len(distinct))
-        found = self.ids.take(pa.array(places[words.indices.to_numpy()]))
-        ends = starts_of(np.fromiter(map(len, split), np.int64, len(split)))
-        return pa.ListArray.from_arrays(found.offsets.take(pa.array(ends)), found.values)
+        ids = self.ids.take(pa.array(places[words.indices.to_numpy()]))
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(starts_of(counts))), ids.values)
 
 
 @lru_cache(maxsize=1)
@@ -114,7 +175,7 @@ def token_ids(text: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         table = word_table(definition)
-        parts = [table.encode(part.cast(pa.large_string()).to_pylist()) for part in slices(texts)]
+        parts = [table.encode(part.cast(pa.large_string())) for part in slices(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode(text)

@@ -1,7 +1,10 @@
+import random
+
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from orderlens.llm.bpe import decode_documents, encode_documents
+from orderlens.llm.bpe import WordTable, decode_documents, encode_documents
 from tests.llm.samples import documents, odd_rows
 
 #: Texts with special tokens, odd white space, and characters of many and recent scripts.
@@ -23,14 +26,25 @@ def test_ids_match_the_tokenizer(spark, tokenizer_file, sf001):
 
 
 def test_every_letter_is_cut_alike(tokenizer_file):
-    from orderlens.llm.bpe import WordTable
-
     with open(tokenizer_file, encoding="utf-8") as file:
         table = WordTable(file.read())
     for start in range(0, 0x110000, 64):
         text = "".join(f"a{chr(c)}b{chr(c)}{chr(c)}1 {chr(c)}-{chr(c)}" for c in range(start, start + 64) if not 0xD800 <= c < 0xE000)
         cut = [text[a:b] for _, (a, b) in table.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        assert table.words(text) == cut, hex(start)
+        words, counts = table.words(pa.array([text, "", text], pa.large_string()))
+        assert words.to_pylist() == cut * 2 and counts.tolist() == [len(cut), 0, len(cut)], hex(start)
+
+
+def test_endings_and_white_space_are_cut_alike(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        table = WordTable(file.read())
+    parts = ["'", "'", "s", "t", "re", "ll", "d", " ", " ", "  ", "\n", "\t", "5", "!", "a", "é", "\u3000"]
+    chosen = random.Random(7)
+    texts = ["".join(chosen.choices(parts, k=chosen.randrange(12))) for _ in range(20_000)]
+    cut = [[text[a:b] for _, (a, b) in table.tokenizer.pre_tokenizer.pre_tokenize_str(text)] for text in texts]
+    words, counts = table.words(pa.array(texts, pa.large_string()))
+    assert counts.tolist() == [len(of) for of in cut]
+    assert words.to_pylist() == [word for of in cut for word in of]
 
 
 @pytest.mark.parametrize("ids", [[], [None], [[]], [[50256, 64], None]])
