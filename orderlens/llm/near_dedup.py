@@ -140,11 +140,12 @@ def components(links: DataFrame) -> DataFrame:
     """(node, component): for each node of the links (a, b), the smallest node it is connected with.
 
     Tasks contract their own links by union-find. A node that several tasks hold links their
-    trees; this repeats until each node has one tree.
+    trees; this repeats until each node has one tree. The trees are written before they are read
+    twice, so that the work behind the links runs once.
     """
     links = links.select(F.col("a").cast("long"), F.col("b").cast("long"))
     while True:
-        trees = links.mapInPandas(_forests, "a long, b long")
+        trees = checkpointed(links.mapInPandas(_forests, "a long, b long"))
         lows = trees.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
         lows = checkpointed(lows)
         up = lows.select(F.col("a").alias("low"), F.col("low").alias("lower"))
@@ -152,7 +153,7 @@ def components(links: DataFrame) -> DataFrame:
         if not jumped.where((F.col("low") != F.col("high")) | (F.col("b") != F.col("low"))).limit(1).count():
             return lows.select(F.col("a").alias("node"), F.col("low").alias("component"))
         joined = trees.join(lows.where("low != high").select("a", "low"), "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = checkpointed(jumped.select("a", "b").unionByName(joined.distinct()))
+        links = jumped.select("a", "b").unionByName(joined.distinct())
 
 
 def _may_link(a: str, b: str) -> Column:
