@@ -20,6 +20,7 @@ from orderlens.streaming.detection import VerdictStore, run_detection, start_det
 REPORT_START = "2026-03-08T00:00:00Z"
 REPORT_END = "2026-03-09T00:00:00Z"
 RUN_AT = "2026-03-09T00:00:00Z"
+FIRST_TICK = "2026-03-08T08:00:00Z"
 
 
 def _ledger(spark: SparkSession, tables: str) -> DataFrame:
@@ -225,14 +226,18 @@ def dashboard_snapshot(spark: SparkSession, tables: str, start: str = REPORT_STA
         "freshness_state string, detector_state string, flagged_count bigint")
 
 
-def start_detection_on_clock(spark: SparkSession, tables: str, ticks: int = 1,
-                             every_seconds: int = 30, first_now: str = RUN_AT,
-                             root: str | None = None, grace_seconds: int = 300) -> DataFrame:
+def start_detection_on_clock(spark: SparkSession, tables: str, ticks: int = 3,
+                             every_seconds: int = 30, first_now: str = FIRST_TICK,
+                             root: str | None = None, grace_seconds: int = 300,
+                             step_seconds: int = 8 * HOUR) -> DataFrame:
     """Run the detection job as a clock-driven stream for ``ticks`` ticks; return the verdicts.
 
-    Tick ``i`` runs at ``first_now + i * every_seconds`` over the ledger as
-    of that time (the rows ingested by then), re-read at each tick, so
-    events that land between ticks are scored by the next one.  The wait
+    The stream ticks every ``every_seconds``.  Tick ``i`` runs at
+    ``first_now + i * step_seconds`` over the ledger as of that time (the
+    rows ingested by then), re-read at each tick, so events that land
+    between ticks are scored by the next one and late ones revise verdicts.
+    A stored ledger is thus replayed faster than it grew; with
+    ``step_seconds = every_seconds`` it grows at its own pace.  The wait
     gives up after the ticks' time plus ``grace_seconds``.
     """
     path = root or job_dir(spark, "detection-clock")
@@ -241,7 +246,7 @@ def start_detection_on_clock(spark: SparkSession, tables: str, ticks: int = 1,
     query = start_detection(
         spark, lambda now: _ledger(spark, tables).filter(F.col("ingested_at") <= F.lit(now)),
         store, f"{path}/_checkpoint", f"{every_seconds} seconds",
-        clock=lambda batch_id: start_at + timedelta(seconds=every_seconds * batch_id), max_ticks=ticks)
+        clock=lambda batch_id: start_at + timedelta(seconds=step_seconds * batch_id), max_ticks=ticks)
     deadline = time.monotonic() + ticks * every_seconds + grace_seconds
     try:
         while sum(1 for p in query.recentProgress if p.get("batchId") is not None) < ticks:

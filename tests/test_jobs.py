@@ -81,13 +81,14 @@ def test_dashboard_snapshot_equals_its_parts(spark, sf001):
 
 
 def test_detection_on_the_clock_first_tick_equals_one_run(spark, sf0001):
-    ticked = detection.start_detection_on_clock(spark, sf0001, ticks=1, every_seconds=2)
+    ticked = detection.start_detection_on_clock(spark, sf0001, ticks=1, every_seconds=2,
+                                                first_now=detection.RUN_AT)
     once = detection.run_anomaly_detection(spark, sf0001)
     assert ticked.exceptAll(once).count() == 0 and once.exceptAll(ticked).count() == 0
 
 
 def test_detection_ticks_see_the_ledger_grow(spark, sf0001):
-    ticked = detection.start_detection_on_clock(spark, sf0001, ticks=3, every_seconds=1,
+    ticked = detection.start_detection_on_clock(spark, sf0001, ticks=3, every_seconds=1, step_seconds=1,
                                                 first_now="2026-03-08T12:00:00Z")
     # Ticks one second apart cover the same horizon, and each sees at least what the one before
     # saw, so the last tick re-scores every window the earlier ticks scored.
@@ -95,3 +96,16 @@ def test_detection_ticks_see_the_ledger_grow(spark, sf0001):
     stamps = [r.evaluated_at.replace(tzinfo=dt.timezone.utc) for r in ticked.collect()]
     assert first + timedelta(seconds=2) in stamps
     assert not {first, first + timedelta(seconds=1)} & set(stamps)
+
+
+def test_detection_on_the_clock_revises_verdicts_by_default(spark, sf001):
+    key = ("window_start", "detector", "detector_version")
+    first = detection.start_detection_on_clock(spark, sf001, ticks=1, every_seconds=1)
+    ticked = detection.start_detection_on_clock(spark, sf001, every_seconds=1)
+    before = {tuple(r[k] for k in key): r for r in first.collect() if r.evaluated_at == dt.datetime(2026, 3, 8, 8)}
+    after = {tuple(r[k] for k in key): r for r in ticked.collect()}
+    # Orders that arrived late, between the ticks, count in the baselines of windows already scored.
+    revised = sum(after[k].baseline_orders > r.baseline_orders for k, r in before.items())
+    assert revised > 0, (len(before), len(after))
+    assert {dt.datetime(2026, 3, 8, 8), dt.datetime(2026, 3, 8, 16), dt.datetime(2026, 3, 9)} <= \
+        {r.evaluated_at for r in after.values()}
