@@ -37,38 +37,26 @@ def _pairs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return terms, pairs // width, pairs % width
 
 
-def _document_counts(texts: pa.Array, among: pa.Array | None = None) -> pa.Table:
-    """(term, documents): in how many of the texts each term is, of those given or of all."""
-    counts = []
+def _document_counts(texts: pa.Array) -> Iterator[pa.Table]:
+    """(term, documents): in how many of the texts each term is, by slice of the texts."""
     for part in slices(texts):
         terms, _, codes = _pairs(part)
-        counts.append(pa.table({"term": terms, "documents": np.bincount(codes, minlength=len(terms))}))
-        if among is not None:
-            counts[-1] = counts[-1].filter(pc.is_in(terms, value_set=among))
-    return pa.concat_tables(counts).group_by("term").aggregate([("documents", "sum")]).rename_columns(["term", "documents"])
+        yield pa.table({"term": terms, "documents": np.bincount(codes, minlength=len(terms))})
 
 
 def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> pa.Array:
     """The terms that between min_share and max_share of all documents hold.
 
-    Such a term reaches min_share in some batch of documents too. A first pass finds these
-    terms, and a second counts them over all documents, so rare terms are never shuffled.
+    Terms are counted and summed in tasks. Only those in the band are collected, and their
+    number is bounded whatever the corpus's size.
     """
     texts = narrow(docs, "text")
 
-    def common_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                counts = _document_counts(batch.column(0))
-                yield from counts.filter(pc.field("documents") >= min_share * batch.num_rows).select(["term"]).to_batches()
-
-    found = texts.mapInArrow(common_in_batch, "term binary").distinct().collect()
-    candidates = pa.array(sorted(bytes(row.term) for row in found), pa.binary())
-
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield from _document_counts(batch.column(0), candidates).to_batches()
+                for counts in _document_counts(batch.column(0)):
+                    yield from counts.to_batches()
 
     n = texts.count()
     totals = texts.mapInArrow(counted, "term binary, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))

@@ -9,6 +9,14 @@ def test_lexicon_is_a_band_of_document_frequencies(spark):
     assert lexicon(documents(spark, rows), 0.05, 0.5).to_pylist() == [f"w{i}".encode() for i in range(10)]
 
 
+def test_only_the_lexicon_is_collected(spark, monkeypatch):
+    docs, collected = documents(spark, [(i, f"common w{i % 10} own{i}") for i in range(100)]), []
+    collect = type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda self: collected.append(collect(self)) or collected[-1])
+    assert len(lexicon(docs, 0.05, 0.5)) == 10
+    assert sum(map(len, collected)) <= 11
+
+
 def test_equal_texts_and_edits(spark):
     rows = [(i, prose(i, 30 + i * 5)) for i in range(100)] + [(1000 + i, prose(i, 30 + i * 5)[: (30 + i * 5) * 4] + " changed") for i in range(100)]
     found = fingerprint_documents(documents(spark, rows + odd_rows()))
