@@ -1,4 +1,4 @@
-"""Jobs that apply the text operators to a folder of tables: documents, labels, pages.
+"""Jobs that apply the text operators to a folder of tables: documents, labels, pages, embeddings.
 
 Each takes (spark, tables) and returns one row per input row, with digests of long results.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.bpe import decode_documents, encode_documents
+from orderlens.llm.centroid_clustering import cluster_vectors
 from orderlens.llm.frames import narrow
 from orderlens.llm.line_dedup import drop_repeated_lines
 from orderlens.llm.near_dedup import near_duplicates
@@ -19,7 +20,8 @@ from orderlens.llm.repetition import judge_repetition
 from orderlens.llm.secret_scan import KINDS, scan_secrets
 from orderlens.llm.source_mixture import cyclic_weights, mix_sources
 from orderlens.llm.url_filter import UNWANTED_WORDS, filter_urls, rule_table, site_rules, word_rules
-from orderlens.sources.tables import read_table
+from orderlens.llm.web_archive import captures, read_records, with_referred, write_archive
+from orderlens.sources.tables import job_dir, read_table
 
 #: Documents score as good from here on. Low, since a good document lost costs more than a bad one kept.
 MIN_QUALITY = 0.3
@@ -99,3 +101,21 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
     return scanned.select("doc_id", *(count(kind) for kind in KINDS),
                           F.sha2(F.array_join(F.transform(known, place), ","), 256).alias("base_sha256"),
                           F.array_join(F.transform("secrets", place), ",").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes every page to a web archive and reads from it how each was stored."""
+    folder = job_dir(spark, "web-archive")
+    write_archive(read_table(spark, tables, "pages"), folder)
+    found = with_referred(captures(read_records(spark, folder)))
+    whole = lambda name: F.coalesce(F.col(f"referred.{name}"), F.col(name)).alias(name)
+    page = lambda metadata: F.col(metadata)["page-id"].cast("long")
+    return found.select(page("metadata").alias("page_id"), whole("payload_bytes"), whole("payload_digest"), "record_type",
+                        page("referred.metadata").alias("refers_to"))
+
+
+def clustered_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding; centroids come as digests."""
+    found = cluster_vectors(read_table(spark, tables, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
