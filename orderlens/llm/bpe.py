@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -20,9 +21,10 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from orderlens.llm.frames import narrow, slices, starts_of
+from orderlens.llm.frames import narrow, positional, slices, starts_of
 
 #: Scripts whose letters and digits are the same in every Unicode version in use. Other texts
 #: are cut by the tokenizer itself, which is slower.
@@ -37,10 +39,9 @@ OTHER, LETTER, DIGIT, SPACE, UNSTABLE = range(5)
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 #: Distinct words that a Python worker remembers at most; it then starts a new table.
-TABLE_WORDS = 300_000
+TABLE_WORDS = 100_000
 
-
-#: Texts that are decoded at once.
+#: Texts that are encoded or decoded at once.
 SLICE_ROWS = 500
 
 
@@ -168,17 +169,29 @@ def piece_table(definition: str) -> pa.Array:
     return pa.array([pieces.get(i, b"") for i in range(max(pieces) + 1)], pa.large_binary())
 
 
-def token_ids(text: Column, tokenizer_file: str) -> Column:
-    """Ids of the whole text (null: no ids). Strings of special tokens get their ids."""
+def with_token_ids(table: DataFrame, tokenizer_file: str) -> DataFrame:
+    """The table with an array ids in place of its column text, null text without ids.
+
+    Tasks pass rows on a few megabytes at a time, so long texts never wait for a whole batch.
+    """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    inner, column = positional(table)
+    others = [field for field in inner.schema if field.name != inner.select(column["text"]).columns[0]]
+    schema = T.StructType([*others, T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        table = word_table(definition)
-        parts = [table.encode(part.cast(pa.large_string())) for part in slices(texts)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(start, SLICE_ROWS)
+                done = 0
+                for part in slices(rows.column(len(others))):
+                    ids = word_table(definition).encode(part.cast(pa.large_string()))
+                    passed = rows.slice(done, len(part))
+                    yield pa.RecordBatch.from_arrays([*passed.columns[:-1], ids], names=schema.names)
+                    done += len(part)
 
-    return encode(text)
+    names = [name for name, field in zip(table.columns, inner.schema) if field in others]
+    return inner.select(*(field.name for field in others), column["text"]).mapInArrow(encoded, schema).toDF(*names, "ids")
 
 
 def _joined(pieces: pa.Array, lists: pa.ListArray) -> pa.Array:
@@ -210,7 +223,7 @@ def text_of(ids: Column, tokenizer_file: str) -> Column:
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row (doc_id, ids) per document, repeated rows included. Null text has no ids."""
-    return narrow(docs, "doc_id", "text").select("doc_id", token_ids(F.col("text"), tokenizer_file).alias("ids"))
+    return with_token_ids(narrow(docs, "doc_id", "text"), tokenizer_file)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

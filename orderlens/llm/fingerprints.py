@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,51 +28,45 @@ SUBSETS = 32
 DIGITS = 8
 
 
-def _pairs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct terms, and the sorted distinct (text, term) pairs as two arrays."""
+def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct terms, and the sorted distinct (text, term) pairs as two arrays."""
     terms, codes, counts = coded_words(texts, lower=True)
     width = max(len(terms), 1)
     pairs = np.unique(np.repeat(np.arange(len(texts)), counts) * width + codes)
-    return terms, pairs // width, pairs % width
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, terms.to_pylist()), np.uint64, len(terms))
+    return hashes, pairs // width, pairs % width
 
 
-def _document_counts(texts: pa.Array) -> Iterator[pa.Table]:
-    """(term, documents): in how many of the texts each term is, by slice of the texts."""
-    for part in slices(texts):
-        terms, _, codes = _pairs(part)
-        yield pa.table({"term": terms, "documents": np.bincount(codes, minlength=len(terms))})
+def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> np.ndarray:
+    """Sorted hashes of the terms that between min_share and max_share of all documents hold.
 
-
-def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> pa.Array:
-    """The terms that between min_share and max_share of all documents hold.
-
-    Terms are counted and summed in tasks. Only those in the band are collected, and their
-    number is bounded whatever the corpus's size.
+    Terms are counted and summed in tasks, as hashes to keep the shuffle small. Only those in the
+    band are collected, and their number is bounded whatever the corpus's size.
     """
     texts = narrow(docs, "text")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                for counts in _document_counts(batch.column(0)):
-                    yield from counts.to_batches()
+            for part in slices(batch.column(0)):
+                hashes, _, codes = _pairs(part)
+                yield pa.record_batch({"term": hashes.view(np.int64), "documents": np.bincount(codes, minlength=len(hashes)).astype(np.int32)})
 
     n = texts.count()
-    totals = texts.mapInArrow(counted, "term binary, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
+    totals = texts.mapInArrow(counted, "term long, documents int").groupBy("term").agg(F.sum("documents").alias("documents"))
     within = totals.where(F.col("documents").between(max(2.0, n * min_share), max(2.0, n * max_share)))
-    return pa.array(sorted(bytes(row.term) for row in within.collect()), pa.binary())
+    return np.sort(np.array([row.term for row in within.collect()], np.int64).view(np.uint64))
 
 
-def _fingerprints(texts: pa.Array, terms_in_band: pa.Array) -> list[str]:
-    terms, owner, codes = _pairs(texts)
+def _fingerprints(texts: pa.Array, terms_in_band: np.ndarray) -> list[str]:
+    hashes, owner, codes = _pairs(texts)
     if not len(codes):
         return [""] * len(texts)
-    listed = pc.is_in(terms, value_set=terms_in_band).to_numpy(zero_copy_only=False)[codes]
+    listed = np.isin(hashes, terms_in_band)[codes]
     # Documents without a listed term use all their terms.
     listed |= np.bincount(owner, listed, len(texts))[owner] == 0
     owner, codes = owner[listed], codes[listed]
     used, codes = np.unique(codes, return_inverse=True)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(term) for term in terms.take(pa.array(used)).to_pylist()), np.uint64, len(used))
+    hashes = hashes[used]
     n_terms = np.bincount(owner, minlength=len(texts))
     rate = np.floor(np.log2(np.maximum(n_terms, 1))).astype(np.int64)
     of_term = rate[owner].astype(np.int8)
@@ -92,7 +85,7 @@ def _fingerprints(texts: pa.Array, terms_in_band: pa.Array) -> list[str]:
     return ["" if not n else f"{r:02d}" + "".join(f"{word:0{DIGITS}x}" for word in row) for n, r, row in zip(n_terms.tolist(), rate.tolist(), rows)]
 
 
-def fingerprint(text: Column, terms_in_band: pa.Array) -> Column:
+def fingerprint(text: Column, terms_in_band: np.ndarray) -> Column:
     """The fingerprint of a whole text: its rate, then a hash per subset at that rate and the next.
 
     Equal texts have equal fingerprints; texts without words, and null, have an empty one.
@@ -128,7 +121,7 @@ def likeness(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(map(_likeness, ones.to_pylist(), others.to_pylist()), pa.float64())
 
 
-def fingerprint_documents(docs: DataFrame, terms_in_band: pa.Array | None = None) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, terms_in_band: np.ndarray | None = None) -> DataFrame:
     """(doc_id, fingerprint) for every document; the lexicon comes from docs unless given."""
     terms_in_band = lexicon(docs) if terms_in_band is None else terms_in_band
     return narrow(docs, "doc_id", "text").select("doc_id", fingerprint(F.col("text"), terms_in_band).alias("fingerprint"))

@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -266,7 +266,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that near_duplicates keeps. Rows without an id stay."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    """One document, with all its columns, of each group that near_duplicates finds.
+
+    Of rows that share a doc_id, the first by text stays. Rows without a doc_id all stay.
+    """
+    kept = near_duplicates(docs).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
     inner, column = positional(docs)
-    return inner.join(kept, column["doc_id"].cast("long").eqNullSafe(F.col("kept_id")), "left_semi").toDF(*docs.columns)
+    doc_id = column["doc_id"].cast("long")
+    same = Window.partitionBy("kept_id").orderBy(column["text"])
+    named = inner.join(kept, doc_id == F.col("kept_id")).withColumn("copy", F.row_number().over(same)).where("copy = 1")
+    return named.select(*inner.columns).union(inner.where(doc_id.isNull())).toDF(*docs.columns)

@@ -95,7 +95,12 @@ class Trees:
 
 def fit_trees(rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 4, bins: int = 64,
               rate: float = 0.15, penalty: float = 1.0) -> Trees:
-    """Gradient boosting on log loss; splits are chosen from histograms of gradients."""
+    """Gradient boosting on log loss; splits are chosen from histograms of gradients.
+
+    Without rows there are no trees, and every text scores 0.5.
+    """
+    if not len(rows):
+        return Trees(np.zeros((0, 2**depth - 1), np.int64), np.zeros((0, 2**depth - 1)), np.zeros((0, 2**depth)), 0.0)
     edges = [np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1])) for column in rows.T]
     binned = np.column_stack([np.searchsorted(edge, column) for edge, column in zip(edges, rows.T)])
     share = np.clip(labels.mean(), 0.001, 0.999)
@@ -150,9 +155,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) < int(2**32 * min(1.0, max_rows / max(n, 1))))
     found = narrow(docs, "doc_id", "text").join(sample, "doc_id").select("doc_id", statistics_of("text").alias("row"), "label")
     rows = sorted(found.collect())  # max_rows short rows at most, about
-    if not rows:
-        raise ValueError("no labelled documents to fit on")
-    return fit_trees(np.array([row["row"] for row in rows]), np.array([float(row["label"]) for row in rows]), **settings)
+    return fit_trees(np.array([row["row"] for row in rows]).reshape(-1, N_FEATURES), np.array([float(row["label"]) for row in rows]), **settings)
 
 
 def quality_score(text: Column, trees: Trees) -> Column:

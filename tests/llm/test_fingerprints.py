@@ -1,4 +1,5 @@
 import numpy as np
+import xxhash
 
 from orderlens.llm.fingerprints import fingerprint_documents, lexicon, likeness
 from tests.llm.samples import documents, odd_rows, prose
@@ -6,7 +7,7 @@ from tests.llm.samples import documents, odd_rows, prose
 
 def test_lexicon_is_a_band_of_document_frequencies(spark):
     rows = [(i, f"Common common w{i % 10} own{i}") for i in range(100)] + [(200, None)]
-    assert lexicon(documents(spark, rows), 0.05, 0.5).to_pylist() == [f"w{i}".encode() for i in range(10)]
+    assert lexicon(documents(spark, rows), 0.05, 0.5).tolist() == sorted(xxhash.xxh64_intdigest(f"w{i}") for i in range(10))
 
 
 def test_only_the_lexicon_is_collected(spark, monkeypatch):

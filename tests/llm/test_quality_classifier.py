@@ -1,6 +1,5 @@
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from orderlens.llm.quality_classifier import N_FEATURES, fit_classifier, fit_trees, keep_good, statistics
 from orderlens.llm.queries import document_quality
@@ -40,8 +39,6 @@ def test_drops_documents_like_bad_ones(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.select("doc_id").collect() if r.doc_id and r.doc_id >= 250} == set(range(251, 300, 2))
     assert keep_good(documents(spark, []), trees).collect() == []
-    with pytest.raises(ValueError):
-        fit_classifier(docs, labels.where("false"))
 
 
 def test_held_out_documents(spark, sf001):
