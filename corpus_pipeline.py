@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.bpe import token_ids
+from orderlens.llm.bpe import with_token_ids
+from orderlens.llm.frames import narrow
 from orderlens.llm.line_dedup import drop_repeated_lines
 from orderlens.llm.near_dedup import drop_near_duplicates
 from orderlens.llm.quality_classifier import keep_good
@@ -41,7 +42,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def training_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document."""
-    encoded = docs.select("doc_id", "source", "lang", token_ids(F.col("text"), tokenizer_file()).alias("ids"))
+    encoded = with_token_ids(narrow(docs, "doc_id", "source", "lang", "text"), tokenizer_file())
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
