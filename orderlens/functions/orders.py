@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderlens.config import ORDER_STATUSES
+from orderlens.schemas import ORDER_COLUMNS
 
 # A UUID in 8-4-4-4-12 hexadecimal digits, either case, any version, and
 # nothing before or after it (\z also refuses a trailing newline).
@@ -21,6 +19,9 @@ TIMESTAMP_PATTERN = (
     r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
+NUMBER_PATTERN = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+
 def event_time(text: Column) -> Column:
     """The UTC instant of an order's timestamp text, or null.
 
@@ -43,19 +44,28 @@ def valid_event_id(event_id: Column) -> Column:
     return event_id.rlike(UUID_PATTERN)
 
 
-def order_rules() -> dict[str, Column]:
-    """What a decoded order must fulfil, by rule; a rule on a missing field is null."""
-    price, quantity = F.col("unit_price"), F.col("quantity")
-    rules = {f"has_{name}": F.col(name).isNotNull() for name in ("event_timestamp", "product", "category")}
-    return rules | {
-        "known_status": F.col("status").isin(*ORDER_STATUSES),
-        "well_formed_id": valid_event_id(F.col("event_id")),
-        "sells_something": quantity >= 1,
-        "price_not_negative": ~(price < 0),
-        "total_adds_up": price * quantity == F.col("total_amount"),
-    }
+def is_number(text: Column) -> Column:
+    """Whether text is a plain decimal number, perhaps with an exponent, and nothing else."""
+    return text.rlike(NUMBER_PATTERN)
 
 
-def order_is_valid() -> Column:
-    """Whether an order keeps every rule; never null."""
-    return F.coalesce(reduce(and_, order_rules().values()), F.lit(False))
+def rejection_reasons() -> Column:
+    """Names of the fields for which a decoded order is rejected, or just 'unreadable'.
+
+    A message that gave no field at all is unreadable. The total is only held against quantity
+    and price where all three are known.
+    """
+    expected_total = F.col("quantity") * F.col("unit_price")
+    fine = {
+        "event_id": valid_event_id(F.col("event_id")),
+        "timestamp": F.col("event_timestamp").isNotNull(),
+        "product": F.col("product").isNotNull(),
+        "category": F.col("category").isNotNull(),
+        "status": F.col("status").isin(*ORDER_STATUSES),
+        "quantity": F.col("quantity") > 0,
+        "unit_price": F.col("unit_price") >= 0,
+        "total_amount": F.coalesce(F.col("total_amount") == expected_total, F.col("total_amount").isNotNull()),
+    }
+    found = F.array_compact(F.array(*(F.when(~F.coalesce(ok, F.lit(False)), name) for name, ok in fine.items())))
+    is_empty = F.coalesce(*(F.col(name).cast("string") for name in ORDER_COLUMNS)).isNull()
+    return F.when(is_empty, F.array(F.lit("unreadable"))).otherwise(found)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import ALL_DIMENSION, DIMENSIONS
-from orderlens.functions.metrics import additive_measures, is_completed, is_failed, ratio, with_ratios
+from orderlens.functions.metrics import additive_measures, with_ratios
 from orderlens.functions.time import floor_time, utc_date
 from orderlens.schemas import REVENUE, ROLLUP_COLUMNS, ROLLUP_KEY, ROLLUP_MEASURES
 
@@ -86,21 +86,9 @@ def merge_rollups(stored: DataFrame, delta: DataFrame, now: datetime) -> DataFra
 def order_metrics(orders: DataFrame, *dimensions: str) -> DataFrame:
     """Six metrics straight from orders, by any columns or none, with no deduplication.
 
-    Ungrouped over no rows, the sums are null, as plain SQL sums are.
+    Without any order, the ungrouped row has 0 orders and null for all else.
     """
-    completed_amount = F.when(is_completed(), F.col("total_amount"))
-    grouped = orders.groupBy(*dimensions).agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum(F.when(is_completed(), 1).otherwise(0)).cast("long").alias("completed_order_count"),
-        F.sum(F.when(is_completed(), F.col("total_amount")).otherwise(0))
-        .cast(REVENUE).alias("completed_revenue"),
-        F.sum(completed_amount).alias("_completed_sum"),
-        F.count(completed_amount).alias("_completed_n"),
-        F.sum(F.when(is_failed(), 1).otherwise(0)).cast("long").alias("failed_order_count"),
-    )
-    return grouped.select(
-        *dimensions, "order_count", "completed_order_count", "completed_revenue",
-        ratio("_completed_sum", "_completed_n").alias("average_order_value"),
-        "failed_order_count",
-        ratio("failed_order_count", "order_count").alias("failed_order_rate"),
-    )
+    found = with_ratios(orders.groupBy(*dimensions).agg(*additive_measures()))
+    known = lambda name: F.when(F.col("order_count") > 0, F.col(name)).alias(name)
+    return found.select(*dimensions, "order_count", *map(known, (
+        "completed_order_count", "completed_revenue", "average_order_value", "failed_order_count", "failed_order_rate")))

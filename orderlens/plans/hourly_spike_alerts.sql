@@ -31,9 +31,9 @@ SELECT window_start, 'failure_rate_spike' AS detector, 'statistical-v1' AS detec
        'fraction' AS unit, rate AS observed_value,
        CASE WHEN ok THEN p END AS baseline_value, CASE WHEN ok THEN rate_thr END AS threshold,
        CAST(bw AS INTEGER) AS baseline_windows, CAST(bo AS BIGINT) AS baseline_orders, CAST(n AS BIGINT) AS current_orders,
-       CASE WHEN NOT ok THEN 'abstained: needs 5 baseline windows, 100 baseline orders and 10 current orders'
-            WHEN rate > rate_thr THEN 'failure rate above the smoothed baseline rate plus the larger of a fixed margin and three binomial standard errors'
-            ELSE 'failure rate within the smoothed baseline rate plus the larger of a fixed margin and three binomial standard errors' END AS explanation
+       CASE WHEN NOT ok THEN concat(n, ' orders against ', bo, ' in ', bw, ' earlier windows; needed: 10 against 100 in 5')
+            WHEN rate > rate_thr THEN concat(n, ' orders against ', bo, ' in ', bw, ' earlier windows; limit: rate + max(0.15, 3 sd)')
+            ELSE concat(n, ' orders against ', bo, ' in ', bw, ' earlier windows; limit: rate + max(0.15, 3 sd)') END AS explanation
 FROM t
 UNION ALL
 SELECT window_start, 'revenue_spike', 'statistical-v1',
@@ -41,9 +41,9 @@ SELECT window_start, 'revenue_spike', 'statistical-v1',
        'INR', v,
        CASE WHEN ok AND mean > 0 THEN mean END, CASE WHEN ok AND mean > 0 THEN rev_thr END,
        CAST(bw AS INTEGER), CAST(bo AS BIGINT), CAST(n AS BIGINT),
-       CASE WHEN NOT (ok AND mean > 0) THEN 'abstained: needs 5 baseline windows, 100 baseline orders, 10 current orders and a positive baseline mean'
-            WHEN v > rev_thr THEN 'completed revenue above both 1.5 times the baseline mean and the mean plus three population standard deviations'
-            ELSE 'completed revenue within 1.5 times the baseline mean or the mean plus three population standard deviations' END
+       CASE WHEN NOT (ok AND mean > 0) THEN concat(n, ' orders against ', bo, ' in ', bw, ' earlier windows; needed: 10 against 100 in 5, with revenue')
+            WHEN v > rev_thr THEN concat(n, ' orders against ', bo, ' in ', bw, ' earlier windows; limit: max(1.5 mean, mean + 3 sd)')
+            ELSE concat(n, ' orders against ', bo, ' in ', bw, ' earlier windows; limit: max(1.5 mean, mean + 3 sd)') END
 FROM t
 
 ), flagged AS (

@@ -19,7 +19,7 @@ from orderlens.operators import delivery
 from orderlens.operators.ledger import (
     DELIVERY_ORDER, accepted_payloads, conflicting_deliveries, first_deliveries, new_events,
 )
-from orderlens.operators.orders import decode_orders, decoded_payloads, distinct_deliveries, payloads
+from orderlens.operators.orders import decode_orders, decoded_payloads, payloads
 from orderlens.schemas import PAYLOAD_COLUMNS, ROLLUP_COLUMNS
 from orderlens.sources.publish import ledger_as_messages, order_json, publish_to_folder
 from orderlens.sources.tables import job_dir, read_table, read_topic, table_path
@@ -32,7 +32,7 @@ def _ledger(spark: SparkSession, tables: str) -> DataFrame:
 
 def _first(spark: SparkSession, tables: str) -> DataFrame:
     """Each event's earliest valid delivery; copies of a message cannot change it."""
-    return first_deliveries(decoded_payloads(read_topic(spark, tables, distinct=False)))
+    return first_deliveries(decoded_payloads(read_topic(spark, tables)))
 
 
 def backfill(spark: SparkSession, tables: str, root: str | None = None,
@@ -66,14 +66,13 @@ def new_events_for_ledger(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
-    """The topic decoded and narrowed to ``columns``, repeated reads of a message collapsed."""
-    return distinct_deliveries(decode_orders(read_topic(spark, tables, distinct=False)), *columns)
+    """The topic decoded and narrowed to ``columns`` and the message's key."""
+    return decode_orders(read_topic(spark, tables)).select("msg_partition", "msg_offset", *columns)
 
 
 def conflicting_deliveries_job(spark: SparkSession, tables: str) -> DataFrame:
     """Valid deliveries whose payload contradicts the accepted payload of their ID."""
-    valid = distinct_deliveries(decoded_payloads(read_topic(spark, tables, distinct=False)),
-                                *PAYLOAD_COLUMNS, *DELIVERY_ORDER)
+    valid = decoded_payloads(read_topic(spark, tables))
     accepted = accepted_payloads(first_deliveries(valid), _ledger(spark, tables))
     return conflicting_deliveries(valid, accepted).select(
         "msg_partition", "msg_offset", "event_id", "event_timestamp", "status", "total_amount",
@@ -97,7 +96,7 @@ def archive_raw_orders(spark: SparkSession, tables: str, root: str | None = None
     beside it.  Only the earliest delivery of an ID counts, so copies of a
     message cannot change the archive.
     """
-    decoded = decode_orders(read_topic(spark, tables, distinct=False))
+    decoded = decode_orders(read_topic(spark, tables))
     path = root or job_dir(spark, "archive")
     archive_ops.archive_rows(decoded).write.mode("append").parquet(f"{path}/orders")
     archive_ops.unusable_count(decoded).write.mode("append").parquet(f"{path}/unusable")
@@ -123,7 +122,7 @@ def late_revised_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 def archive_ledger_gap(spark: SparkSession, tables: str) -> DataFrame:
     """Event IDs held by only one of the two consumers: the raw archive or the ledger."""
-    decoded = decode_orders(read_topic(spark, tables, distinct=False))
+    decoded = decode_orders(read_topic(spark, tables))
     archive = archive_ops.archive_rows(decoded)
     valid = payloads(decoded.filter("is_valid"), keep=DELIVERY_ORDER)
     ledger = _ledger(spark, tables).select(*PAYLOAD_COLUMNS)

@@ -16,9 +16,9 @@ from orderlens.config import DAY, HOUR, MINUTE
 from orderlens.functions.time import TimeRange, utc_date
 from orderlens.operators import reports
 from orderlens.operators.ledger import first_deliveries
-from orderlens.operators.orders import decode_orders, decoded_payloads, distinct_deliveries
+from orderlens.operators.orders import decode_orders, decoded_payloads
 from orderlens.operators.rollups import order_metrics, window_rollup
-from orderlens.schemas import REVENUE, ROLLUP_COLUMNS, WIRE_ORDER
+from orderlens.schemas import REVENUE, ROLLUP_COLUMNS, ORDER_COLUMNS
 from orderlens.sources.tables import job_dir, read_table, read_topic
 from orderlens.sources.writers import store_rollup
 
@@ -35,9 +35,9 @@ def _ledger_in_range(spark: SparkSession, tables: str, rng: TimeRange) -> DataFr
 
 def decode_order_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every topic message decoded into typed order fields, a UTC time and validity."""
-    fields = [f.name for f in WIRE_ORDER.fields]
-    decoded = decode_orders(read_topic(spark, tables, distinct=False))
-    return distinct_deliveries(decoded, *fields, "event_timestamp", "is_valid")
+    fields = list(ORDER_COLUMNS)
+    decoded = decode_orders(read_topic(spark, tables))
+    return decoded.select("msg_partition", "msg_offset", *fields, "event_timestamp", "is_valid")
 
 
 def minute_rollup(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
@@ -190,8 +190,8 @@ def dimension_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _valid_deliveries(spark: SparkSession, tables: str) -> DataFrame:
-    decoded = decode_orders(read_topic(spark, tables, distinct=False)).filter(F.col("is_valid"))
-    return distinct_deliveries(decoded, "payment_method", "status", "total_amount")
+    decoded = decode_orders(read_topic(spark, tables)).filter(F.col("is_valid"))
+    return decoded.select("payment_method", "status", "total_amount")
 
 
 def delivery_metrics_overall(spark: SparkSession, tables: str) -> DataFrame:
@@ -216,7 +216,7 @@ def top_products_from_messages(spark: SparkSession, tables: str,
     ranked by completed revenue.
     """
     rng = TimeRange.of(start, end, max_span=timedelta(days=31))
-    events = first_deliveries(decoded_payloads(read_topic(spark, tables, distinct=False)))
+    events = first_deliveries(decoded_payloads(read_topic(spark, tables)))
     in_week = events.filter(rng.contains("event_timestamp"))
     totals = in_week.groupBy("product").agg(
         F.count(F.lit(1)).alias("order_count"),

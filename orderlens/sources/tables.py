@@ -22,36 +22,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_topic(spark: SparkSession, base: str, name: str = "order_messages",
-               distinct: bool = True) -> DataFrame:
-    """The order topic as a bounded DataFrame, one row per message.
-
-    A message is identified by ``(msg_partition, msg_offset)``; a second copy
-    of the same offset is the same message read twice, so copies collapse.
-    Copies are whole-row equal, so a hash-based ``distinct`` over the four
-    columns removes them, combined map-side before the shuffle.  Jobs that
-    only keep each event's earliest delivery cannot be changed by a copy and
-    pass ``distinct=False`` to skip that shuffle of the whole topic.
-    """
-    topic = read_table(spark, base, name).select("msg_partition", "msg_offset", "published_at", "value")
-    if distinct:
-        return topic.distinct()
-    return spread(spark, topic)
-
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A small input stored as one row group is read by one task, and per-row
-    work after it (JSON parsing) would run on one core.  Large inputs already
-    have many splits and are returned unchanged, with no shuffle.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API cannot report splits; leave the scan as is
-        return df
-    return df.repartition(cores) if splits < cores else df
+def read_topic(spark: SparkSession, base: str, name: str = "order_messages") -> DataFrame:
+    """The order topic as a bounded DataFrame, one row per message."""
+    return read_table(spark, base, name).select("msg_partition", "msg_offset", "published_at", "value")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -20,13 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.operators.archive import ARCHIVE_FIELDS, append_new, archive_rows, unusable_count
 from orderlens.operators.ledger import DELIVERY_ORDER
 from orderlens.operators.orders import decode_orders
-from orderlens.schemas import WIRE_ORDER
+from orderlens.schemas import ORDER_COLUMNS
 from orderlens.sources.writers import overwrite_partitions
 
-_TYPES = {f.name: f.dataType for f in WIRE_ORDER.fields}
-ARCHIVE = T.StructType(
-    [T.StructField("event_id", T.StringType())]
-    + [T.StructField(c, T.TimestampType() if c == "event_timestamp" else _TYPES[c]) for c in ARCHIVE_FIELDS])
+ARCHIVE = ", ".join(f"{name} {ORDER_COLUMNS.get(name, 'timestamp')}" for name in ("event_id", *ARCHIVE_FIELDS))
 
 
 @dataclass(frozen=True)

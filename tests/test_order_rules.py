@@ -1,6 +1,8 @@
 """Rules on messages and audits, on rows worked out by hand."""
 
-from orderlens.functions.orders import event_time
+import json
+
+from orderlens.functions.orders import event_time, rejection_reasons
 from orderlens.operators.audit import ingest_latency, ingest_throughput
 from orderlens.operators.orders import decode_orders
 from orderlens.operators.quantiles import exact_percentiles
@@ -30,9 +32,10 @@ def test_long_product_names_can_be_looked_up(spark):
 def test_only_a_single_object_is_an_order(spark):
     # Made-up messages for the test.
     one = '{"city": "Pune", "quantity": "two"}'
-    texts = [one, f" {one}\n", f"{one} and more", f"{one}{one}", f"{one},{one}", f"[{one}]", "", "null", None, "{}"]
+    texts = [one, f" {one}\n", f"{one} and more", f"{one}{one}", f"{one},{one}", f"[{one}]", "", "null", None, "{}",
+             f"{one}] junk", f"{one}],[{{}}", f'{one},{{"_end":true}}', f'{one},{{"_end":true}}]']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
-    assert [r.city for r in decode_orders(rows).orderBy("i").collect()] == ["Pune", "Pune"] + [None] * 8
+    assert [r.city for r in decode_orders(rows).orderBy("i").collect()] == ["Pune", "Pune"] + [None] * 12
 
 
 def test_a_store_without_sent_events_has_a_row(spark):
@@ -49,3 +52,25 @@ def test_percentiles_by_nearest_rank(spark):
     found = exact_percentiles(rows, "g", "v", (10, 50, 70, 95), width=10).collect()
     assert sorted(map(tuple, found)) == [("a", 10, -5), ("a", 50, 3), ("a", 70, 12), ("a", 95, 100),
                                          ("b", 10, 7), ("b", 50, 7), ("b", 70, 7), ("b", 95, 7)]
+
+
+def test_amounts_are_plain_numbers(spark):
+    texts = ['"1,0"', '"1.005"', "2.5", '"1e2"', '" 7"', '"0x10"', "NaN", '"-3."', "12345678901", "true"]
+    rows = spark.createDataFrame([(i, f'{{"unit_price": {t}}}') for i, t in enumerate(texts)], "i int, value string")
+    found = [r.unit_price and float(r.unit_price) for r in decode_orders(rows).orderBy("i").collect()]
+    assert found == [None, 1.01, 2.5, 100, None, None, None, -3, None, None]
+
+
+def test_every_rule_has_a_reason(spark):
+    # Made-up orders for the test.
+    good = {"event_id": "0f8fad5b-d9cb-469f-a165-70867728950e", "timestamp": "2026-03-01", "product": "", "category": "c",
+            "status": "failed", "quantity": 2, "unit_price": 1.5, "total_amount": 3}
+    wrong = [{}, {"event_id": "x"}, {"timestamp": "noon"}, {"product": None}, {"category": None}, {"status": "Failed"}, {"quantity": 0},
+             {"unit_price": -1.5}, {"total_amount": 4}, {"quantity": None}, {"total_amount": None}, {"status": None, "unit_price": None}]
+    texts = [json.dumps(good | change) for change in wrong] + ["{}", "junk", '{"city": "Pune"}']
+    decoded = decode_orders(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string"))
+    found = [(r.is_valid, r.reasons) for r in decoded.withColumn("reasons", rejection_reasons()).orderBy("i").collect()]
+    assert found == [(not reasons, reasons) for reasons in (
+        [], ["event_id"], ["timestamp"], ["product"], ["category"], ["status"], ["quantity", "total_amount"],
+        ["unit_price", "total_amount"], ["total_amount"], ["quantity"], ["total_amount"], ["status", "unit_price"],
+        ["unreadable"], ["unreadable"], list(good))]
