@@ -23,6 +23,9 @@ MAX_PAGE_OFFSET = 100_000
 FRESHNESS_LIMIT_SECONDS = 120
 HEARTBEAT_LIMIT_SECONDS = 90
 
+# Seconds between the times as of which a stored rollup can be read.
+KNOWN_STEP = 30
+
 MINUTE = 60
 HOUR = 3600
 DAY = 86400

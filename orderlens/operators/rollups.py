@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.config import ALL_DIMENSION, DIMENSIONS
+from orderlens.config import ALL_DIMENSION, DIMENSIONS, KNOWN_STEP
 from orderlens.functions.metrics import additive_measures, with_ratios
 from orderlens.functions.time import floor_time, utc_date
 from orderlens.schemas import REVENUE, ROLLUP_COLUMNS, ROLLUP_KEY, ROLLUP_MEASURES
@@ -50,15 +50,24 @@ def with_window_date(rollup: DataFrame) -> DataFrame:
     return rollup.withColumn("window_date", utc_date("window_start"))
 
 
-def newest_windows(rows: DataFrame) -> DataFrame:
-    """The newest of each key's rows, where every recomputed window was appended.
+def rollup_additions(events: DataFrame, known_at: str = "known_at", grain_seconds: int = 60) -> DataFrame:
+    """What events add to each rollup key, to be stored and summed when read.
 
-    Windows only gain orders, so the newest row is the one with the most.
+    Overall rows also tell when their events became known, rounded up to
+    KNOWN_STEP seconds, so the overall series can be read as of any such time.
     """
-    key = ("window_date", *ROLLUP_KEY)
-    rest = [c for c in rows.columns if c not in key]
-    newest = rows.groupBy(*key).agg(F.max(F.struct("order_count", *[c for c in rest if c != "order_count"])).alias("_row"))
-    return newest.select(*[F.col(c) if c in key else F.col(f"_row.{c}") for c in rows.columns])
+    step = F.lit(KNOWN_STEP * 1_000_000)
+    known = F.timestamp_micros(F.ceil(F.unix_micros(known_at) / step) * step)
+    rows = expand_dimensions(events.withColumn("window_start", floor_time("event_timestamp", grain_seconds)))
+    return rows.groupBy(*ROLLUP_KEY, F.when(F.col("dimension") == ALL_DIMENSION, known).alias("known_at")).agg(
+        *additive_measures(), F.max("ingested_at").alias("updated_at"))
+
+
+def summed_additions(additions: DataFrame) -> DataFrame:
+    """The rollup that stored additions amount to, with their ``window_date``."""
+    sums = [F.sum(m).cast(additions.schema[m].dataType).alias(m) for m in ROLLUP_MEASURES]
+    return with_ratios(additions.groupBy("window_date", *ROLLUP_KEY).agg(*sums, F.max("updated_at").alias("updated_at"))) \
+        .select(*ROLLUP_COLUMNS, "window_date")
 
 
 def merge_rollups(stored: DataFrame, delta: DataFrame, now: datetime) -> DataFrame:

@@ -14,8 +14,9 @@ from orderlens.operators import detection as det
 from orderlens.operators import reports
 from orderlens.operators.rollups import window_rollup
 from orderlens.schemas import REVENUE, VERDICT_COLUMNS
-from orderlens.sources.tables import job_dir, read_table
+from orderlens.sources.tables import job_dir, read_table, table_path
 from orderlens.streaming.detection import VerdictStore, run_detection, start_detection
+from orderlens.streaming.ingest import IngestTables
 
 REPORT_START = "2026-03-08T00:00:00Z"
 REPORT_END = "2026-03-09T00:00:00Z"
@@ -62,7 +63,8 @@ def run_anomaly_detection(spark: SparkSession, tables: str, now: str = RUN_AT,
     """The stored verdict table after one detection run at ``now`` over the stored verdicts."""
     store = VerdictStore(root or job_dir(spark, "detection"))
     store.create(spark, read_table(spark, tables, "verdict_history"))
-    run_detection(spark, _ledger(spark, tables), store, now)
+    stored = IngestTables(f"{store.root}/orders", table_path(tables, "ledger_events")).create(spark)
+    run_detection(spark, stored.minutes(spark), store, now)
     return store.verdicts(spark)
 
 
@@ -233,8 +235,8 @@ def start_detection_on_clock(spark: SparkSession, tables: str, ticks: int = 3,
     """Run the detection job as a clock-driven stream for ``ticks`` ticks; return the verdicts.
 
     The stream ticks every ``every_seconds``.  Tick ``i`` runs at
-    ``first_now + i * step_seconds`` over the ledger as of that time (the
-    rows ingested by then), re-read at each tick, so events that land
+    ``first_now + i * step_seconds`` over the stored rollup as of that time
+    (events ingested by then), re-read at each tick, so events that land
     between ticks are scored by the next one and late ones revise verdicts.
     A stored ledger is thus replayed faster than it grew; with
     ``step_seconds = every_seconds`` it grows at its own pace.  The wait
@@ -242,10 +244,10 @@ def start_detection_on_clock(spark: SparkSession, tables: str, ticks: int = 3,
     """
     path = root or job_dir(spark, "detection-clock")
     store = VerdictStore(path).create(spark, read_table(spark, tables, "verdict_history"))
+    stored = IngestTables(f"{path}/orders", table_path(tables, "ledger_events")).create(spark)
     start_at = instant(first_now)
     query = start_detection(
-        spark, lambda now: _ledger(spark, tables).filter(F.col("ingested_at") <= F.lit(now)),
-        store, f"{path}/_checkpoint", f"{every_seconds} seconds",
+        spark, lambda now: stored.minutes(spark, now), store, f"{path}/_checkpoint", f"{every_seconds} seconds",
         clock=lambda batch_id: start_at + timedelta(seconds=step_seconds * batch_id), max_ticks=ticks)
     deadline = time.monotonic() + ticks * every_seconds + grace_seconds
     try:

@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import archive as archive_ops
-from orderlens.operators import delivery
+from orderlens.operators import backlog, delivery, faults
 from orderlens.operators.ledger import (
     DELIVERY_ORDER, accepted_payloads, conflicting_deliveries, first_deliveries, new_events,
 )
+from orderlens.operators.recovery import daily_recovery
 from orderlens.operators.orders import decode_orders, decoded_payloads, payloads
-from orderlens.schemas import PAYLOAD_COLUMNS, ROLLUP_COLUMNS
+from orderlens.functions.metrics import additive_measures, ratio
+from orderlens.functions.time import TimeRange, utc_date
+from orderlens.schemas import PAYLOAD_COLUMNS, REVENUE, ROLLUP_COLUMNS
 from orderlens.sources.publish import ledger_as_messages, order_json, publish_to_folder
 from orderlens.sources.tables import job_dir, read_table, read_topic, table_path
 from orderlens.streaming.ingest import IngestTables, ingest_batch
@@ -174,3 +177,44 @@ def events_as_order_messages(spark: SparkSession, tables: str, folder: str | Non
     joined.select(order_json(*[F.col(c) for c in joined.columns]).alias("value")) \
         .write.mode("append").text(path)
     return joined
+
+
+def _valid(spark: SparkSession, tables: str, *fields: str) -> DataFrame:
+    """Payloads of all valid deliveries with their delivery order and further fields."""
+    return payloads(decode_orders(read_topic(spark, tables)).filter("is_valid"), keep=(*DELIVERY_ORDER, *fields))
+
+
+def rejection_reasons(spark: SparkSession, tables: str) -> DataFrame:
+    """Which rules reject deliveries, per publish day, to find the producer fault behind a rise."""
+    return faults.reasons_by_day(decode_orders(read_topic(spark, tables))).select("day", "reason", "deliveries", "only_reason", "share")
+
+
+def conflict_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Events with conflicting deliveries, and the payload fields in which their deliveries differ."""
+    return faults.conflict_summary(_valid(spark, tables), _ledger(spark, tables))
+
+
+def failed_order_recovery(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day, the value of failed orders and how much of it customers bought within a day."""
+    return daily_recovery(first_deliveries(_valid(spark, tables, "customer_id"), fields=(*PAYLOAD_COLUMNS[1:], "customer_id")))
+
+
+def ingest_backlog(spark: SparkSession, tables: str, start: str = "2026-03-07T00:00:00Z", end: str = "2026-03-09T00:00:00Z") -> DataFrame:
+    """Per minute, events published, stored and still waiting, to tell a lagging ingest from a quiet shop."""
+    published = _valid(spark, tables).groupBy("event_id").agg(F.min("published_at").alias("published"))
+    stored = _ledger(spark, tables).select(F.lower("event_id").alias("event_id"), F.col("ingested_at").alias("stored"))
+    return backlog.ingest_backlog(spark, published.join(stored, "event_id", "left"), TimeRange.of(start, end))
+
+
+def payment_method_daily_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and payment method: valid deliveries, and the orders, revenue and failure rate of their events."""
+    key = (utc_date("event_timestamp").alias("day"), F.col("payment_method"))
+    valid = _valid(spark, tables, "payment_method")
+    events = first_deliveries(valid, fields=(*PAYLOAD_COLUMNS[1:], "payment_method"))
+    measures = ("valid_deliveries", "order_count", "completed_revenue", "failed_order_count")
+    counted = valid.groupBy(*key).agg(F.count(F.lit(1)).alias("valid_deliveries"))
+    measured = events.groupBy(*key).agg(*additive_measures())
+    both = counted.unionByName(measured.drop("completed_order_count"), allowMissingColumns=True).groupBy("day", "payment_method").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
+    return both.select("day", "payment_method", "valid_deliveries", "order_count", F.col("completed_revenue").cast(REVENUE),
+                       ratio("failed_order_count", "order_count").alias("failed_order_rate"))

@@ -1,6 +1,6 @@
 """Exactly-once ingest of order messages into the ledger and the minute rollup.
 
-The ledger is the only truth; the rollup is recomputed from it.  Each batch
+The ledger is the only truth; the rollup follows from it.  Each batch
 runs four steps, so a batch retried after a crash at any point, or replayed
 under a replaced checkpoint, converges to the same tables:
 
@@ -8,12 +8,12 @@ under a replaced checkpoint, converges to the same tables:
 2. look up the batch's IDs in the ledger, once, and quarantine conflicting payloads;
 3. append the new events to the ledger, partitioned by event date and marked
    with the batch that brought them (a retried batch finds nothing new);
-4. recompute, from the ledger, every rollup window that holds a valid event
-   of the batch, and append the windows to the rollup table.
+4. store what the batch's ledger rows add to the rollup.
 
-Nothing is ever replaced in the ledger or the rollup.  A window only gains
-events, so of its rollup rows the one with the most orders is the newest, and
-readers keep that one: a crash can leave rows behind but never lose any.
+Nothing is ever replaced in the ledger.  Rollup additions follow from the
+ledger rows of one batch and have partitions of their own, so a batch that
+runs again writes the same ones once more.  Readers add them up, as of now or
+of an earlier time, and never need the ledger.
 
 There is no watermark: late events revise their window whatever their age.
 """
@@ -31,19 +31,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.config import MINUTE
-from orderlens.functions.time import floor_time, utc_date
+from orderlens.config import ALL_DIMENSION
+from orderlens.functions.time import collected, utc_date
 from orderlens.operators.ledger import (
     DELIVERY_ORDER, accepted_payloads, conflicting_deliveries, first_deliveries, known_payloads, new_events,
 )
 from orderlens.operators.orders import decode_orders, payloads
-from orderlens.operators.rollups import newest_windows, window_rollup, with_window_date
-from orderlens.schemas import LEDGER, PAYLOAD_COLUMNS
+from orderlens.operators.rollups import rollup_additions, summed_additions, with_window_date
+from orderlens.schemas import LEDGER, PAYLOAD_COLUMNS, REVENUE
 from orderlens.sources.writers import append_by, committed, overwrite_partitions
 
 LEDGER_STORED = T.StructType(LEDGER.fields + [
-    T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType()),
-    T.StructField("event_date", T.DateType())])
+    T.StructField("known_at", T.TimestampType()), T.StructField("stream", T.StringType()),
+    T.StructField("batch_id", T.LongType()), T.StructField("event_date", T.DateType())])
+STATS = ("deliveries long, rejected long, conflicts long, ingested_at timestamp, published_until timestamp, "
+         "stream string, batch_id long")
+ADDITIONS = (f"window_start timestamp, dimension string, dimension_value string, known_at timestamp, order_count long, "
+             f"completed_order_count long, completed_revenue {REVENUE.simpleString()}, failed_order_count long, "
+             "updated_at timestamp, window_date date, stream string, batch_id long")
 CONFLICT_COLUMNS = (
     "msg_partition", "msg_offset", "published_at", "event_id", "event_timestamp", "product",
     "category", "status", "total_amount", "accepted_event_timestamp", "accepted_product",
@@ -84,30 +89,52 @@ class IngestTables:
         return f"{self.root}/batch_stats"
 
     def create(self, spark: SparkSession) -> "IngestTables":
-        """Create the tables where they are missing; the rollup starts with the ledger's windows."""
+        """Create the tables where they are missing; the rollup starts with the base ledger's events."""
         if not committed(spark, self.ledger_path):
             spark.createDataFrame([], LEDGER_STORED).write.mode("append") \
                 .partitionBy("event_date").parquet(self.ledger_path)
         if not committed(spark, self.rollup_path):
-            append_by(with_window_date(window_rollup(self.ledger(spark), MINUTE)), self.rollup_path, "window_date")
+            store_additions(self.entries(spark), self, "base", 0)
+        if not committed(spark, self.stats_path):
+            overwrite_partitions(spark.createDataFrame([], STATS), self.stats_path, "stream", "batch_id")
         return self
 
     def appended(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(LEDGER_STORED).parquet(self.ledger_path)
 
-    def ledger(self, spark: SparkSession) -> DataFrame:
-        """The effective ledger with its ``event_date`` column."""
-        own = self.appended(spark).drop("stream", "batch_id")
+    def entries(self, spark: SparkSession) -> DataFrame:
+        """The effective ledger with the batch that brought each event (null: the snapshot) and when it became known."""
+        own = self.appended(spark)
         if not self.base_ledger:
             return own
         base = spark.read.parquet(self.base_ledger).select(
-            *[F.col(f.name) for f in LEDGER.fields], utc_date("event_timestamp").alias("event_date"))
-        return base.unionByName(own)
+            *[F.col(f.name) for f in LEDGER.fields], F.col("ingested_at").alias("known_at"),
+            utc_date("event_timestamp").alias("event_date"))
+        return own.unionByName(base, allowMissingColumns=True)
+
+    def ledger(self, spark: SparkSession) -> DataFrame:
+        """The effective ledger with its ``event_date`` column."""
+        return self.entries(spark).drop("known_at", "stream", "batch_id")
 
     def rollup(self, spark: SparkSession) -> DataFrame:
-        """The minute rollup with its ``window_date`` column, each window as last computed."""
-        schema = with_window_date(window_rollup(self.ledger(spark), MINUTE)).schema
-        return newest_windows(spark.read.schema(schema).parquet(self.rollup_path))
+        """The minute rollup with its ``window_date`` column."""
+        return summed_additions(spark.read.schema(ADDITIONS).parquet(self.rollup_path))
+
+    def minutes(self, spark: SparkSession, now: datetime | None = None) -> DataFrame:
+        """The overall minute series that detection scores, read from the rollup as of ``now``.
+
+        An event counts from when its accepted delivery was published, or from
+        when it was stored if it came with the base ledger.
+        """
+        stored = spark.read.schema(ADDITIONS).parquet(self.rollup_path).filter(F.col("dimension") == ALL_DIMENSION)
+        if now is not None:
+            stored = stored.filter(F.col("known_at") <= F.lit(now))
+        return stored.groupBy("window_start").agg(
+            F.sum("order_count").alias("n"), F.sum("failed_order_count").alias("f"), F.sum("completed_revenue").cast("double").alias("v"))
+
+    def read_until(self, spark: SparkSession) -> datetime | None:
+        """Publish time of the latest delivery that a finished batch has read."""
+        return collected(spark.read.schema(STATS).parquet(self.stats_path).agg(F.max("published_until")).first()[0])
 
     def batch_stats(self, spark: SparkSession) -> DataFrame:
         """Deliveries, rejections, conflicts and committed events of every batch.
@@ -116,7 +143,7 @@ class IngestTables:
         retried after its append still shows all that it brought.
         """
         brought = self.appended(spark).groupBy("stream", "batch_id").agg(F.count(F.lit(1)).alias("committed"))
-        return spark.read.parquet(self.stats_path).join(brought, ["stream", "batch_id"], "left") \
+        return spark.read.schema(STATS).parquet(self.stats_path).join(brought, ["stream", "batch_id"], "left") \
             .fillna(0, ["committed"])
 
 
@@ -131,23 +158,27 @@ class BatchResult:
     committed: int
 
 
-def refresh_windows(spark: SparkSession, tables: IngestTables, valid: DataFrame) -> None:
-    """Recompute the minute windows of the ``valid`` deliveries from the ledger and append them.
+def store_additions(events: DataFrame, tables: IngestTables, stream: str, batch_id: int) -> None:
+    """Store what one batch's events add to the rollup, in partitions of the batch's own."""
+    rows = with_window_date(rollup_additions(events)).select(
+        "*", F.lit(stream).alias("stream"), F.lit(batch_id).cast("long").alias("batch_id"))
+    overwrite_partitions(rows.hint("rebalance", "window_date"), tables.rollup_path, "window_date", "stream", "batch_id")
 
-    The touched windows stay a DataFrame.  Only the first and last event time
-    come to the driver, as integers, for a filter that the ledger's scan can
-    use to skip files and row groups.
-    """
-    low, high = valid.agg(F.min(F.unix_micros("event_timestamp")), F.max(F.unix_micros("event_timestamp"))).first()
-    if low is None:
-        return
-    minute = floor_time("event_timestamp", MINUTE)
-    touched = valid.select(utc_date("event_timestamp").alias("event_date"), minute.alias("minute")).distinct()
-    first, last = (floor_time(F.timestamp_micros(F.lit(t)), MINUTE) for t in (low, high))
-    events = tables.ledger(spark).filter(
-        (F.col("event_timestamp") >= first) & (F.col("event_timestamp") < last + F.expr("INTERVAL 1 MINUTE")))
-    events = events.withColumn("minute", minute).join(touched, ["event_date", "minute"], "left_semi")
-    append_by(with_window_date(window_rollup(events, MINUTE)), tables.rollup_path, "window_date")
+
+def unfinished_batches(spark: SparkSession, tables: IngestTables, known: DataFrame) -> list[tuple[str, int]]:
+    """Batches that brought some of the ``known`` ledger rows but crashed before they ended."""
+    names = ["stream", "batch_id"]
+    finished = spark.read.schema(STATS).parquet(tables.stats_path).select(*names)
+    brought = known.select(*names).filter("stream IS NOT NULL").distinct()
+    return [tuple(row) for row in brought.join(finished, names, "left_anti").collect()]
+
+
+def refresh_windows(spark: SparkSession, tables: IngestTables, batches: list[tuple[str, int]]) -> None:
+    """Store what the ledger rows of some batches add to the rollup."""
+    entries = tables.entries(spark)
+    for stream, batch_id in batches:
+        events = entries.filter((F.col("stream") == F.lit(stream)) & (F.col("batch_id") == F.lit(batch_id)))
+        store_additions(events, tables, stream, batch_id)
 
 
 def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables: IngestTables,
@@ -174,13 +205,15 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
     try:
         # Step 1: rejected deliveries, unchanged, under the batch's ID.
         decoded = keep(decode_orders(messages))
-        deliveries, n_rejected = decoded.agg(F.count(F.lit(1)), F.count_if(~F.col("is_valid"))).first()
+        deliveries, n_rejected, until = decoded.agg(
+            F.count(F.lit(1)), F.count_if(~F.col("is_valid")), F.max("published_at")).first()
         overwrite_partitions(decoded.filter(~F.col("is_valid")).select(*messages.columns, *batch),
                              tables.rejected_path, "stream", "batch_id")
 
         # Step 2: conflicts against the stored payloads of the batch's IDs.
         valid = payloads(decoded.filter("is_valid"), keep=order)
-        known = keep(known_payloads(tables.ledger(spark), valid))
+        known = keep(known_payloads(tables.entries(spark), valid))
+        unfinished = unfinished_batches(spark, tables, known)
         first = first_deliveries(valid, order=order)
         conflicts = keep(conflicting_deliveries(valid, accepted_payloads(first, known)).select(
             *CONFLICT_COLUMNS, *batch))
@@ -190,20 +223,20 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         # Step 3: the ledger's files were listed before the append, so the new
         # events stay the same even if a lost executor's share is computed again.
         fresh = keep(new_events(first, known).select(
-            *PAYLOAD_COLUMNS, F.lit(stamp).alias("ingested_at"), *batch,
+            *PAYLOAD_COLUMNS, F.lit(stamp).alias("ingested_at"), F.col(f"first_{order[0]}").alias("known_at"), *batch,
             utc_date("event_timestamp").alias("event_date")))
         n_committed = fresh.count()
         append_by(fresh, tables.ledger_path, "event_date")
         if after_ledger_append is not None:
             after_ledger_append(batch_id)
 
-        # Step 4: recompute every window the batch touches, new events or not.
-        refresh_windows(spark, tables, valid)
+        # Step 4: add the batch's events to their windows, and those of crashed batches that it met.
+        refresh_windows(spark, tables, sorted({(stream, batch_id), *unfinished}))
 
         stats = spark.range(1).select(*batch, F.lit(deliveries).cast("long").alias("deliveries"),
                                       F.lit(n_rejected).cast("long").alias("rejected"),
                                       F.lit(n_conflicts).cast("long").alias("conflicts"),
-                                      F.lit(stamp).alias("ingested_at"))
+                                      F.lit(stamp).alias("ingested_at"), F.lit(until).cast("timestamp").alias("published_until"))
         overwrite_partitions(stats, tables.stats_path, "stream", "batch_id")
         return BatchResult(batch_id, deliveries, n_rejected, n_conflicts, n_committed)
     finally:

@@ -89,24 +89,25 @@ def _ledger(spark, spec, tag):
 
 
 def test_verdict_revision_keeps_first_flagged(spark, scratch):
+    from orderlens.operators.detection import window_series
     from orderlens.streaming.detection import VerdictStore, run_detection
     noon = T0
     quiet = [(noon - timedelta(minutes=m), 20, 1, 1000) for m in range(5, 15)]      # 11:46 to 11:55
     spikes = [(noon - timedelta(minutes=m), 20, 12, 5000) for m in (4, 1)]          # 11:56 and 11:59
     store = VerdictStore(f"{scratch}/verdicts").create(spark)
-    run_detection(spark, _ledger(spark, quiet + spikes, "a"), store, noon)
+    run_detection(spark, window_series(_ledger(spark, quiet + spikes, "a"), 60), store, noon)
     first = store.verdicts(spark).collect()
     assert len(first) == 22
     flagged = [r for r in first if r.status == "flagged"]
     assert {r.window_start.minute for r in flagged} == {56} and {r.baseline_orders for r in flagged} == {200}
     assert sum(r.status == "normal" for r in first) == 10
     assert sum(r.status == "insufficient_data" for r in first) == 10
-    run_detection(spark, _ledger(spark, quiet + spikes, "a"), store, noon)
+    run_detection(spark, window_series(_ledger(spark, quiet + spikes, "a"), 60), store, noon)
     assert store.verdicts(spark).count() == 22
     calmer = [(noon - timedelta(minutes=m), 40, 1, 5000) for m in range(5, 15)] + \
         [(noon - timedelta(minutes=4), 200, 12, 5000), (noon - timedelta(minutes=1), 20, 12, 5000)]
     later = noon + timedelta(seconds=30)
-    run_detection(spark, _ledger(spark, calmer, "b"), store, later)
+    run_detection(spark, window_series(_ledger(spark, calmer, "b"), 60), store, later)
     revised = [r for r in store.verdicts(spark).collect() if r.window_start.minute == 56]
     assert {r.status for r in revised} == {"normal"}
     assert {r.first_flagged_at.replace(tzinfo=timezone.utc) for r in revised} == {noon}
