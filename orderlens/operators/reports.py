@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.config import (
     ALL_DIMENSION, CURRENCY, DIMENSIONS, FRESHNESS_LIMIT_SECONDS,
@@ -20,6 +22,7 @@ from orderlens.config import (
 from orderlens.functions.metrics import with_ratios
 from orderlens.functions.time import TimeRange, instant, seconds_between
 from orderlens.schemas import REVENUE, ROLLUP_MEASURES
+from orderlens.sources.tables import shared_dir
 
 MEASURE_COLUMNS = (
     "order_count", "completed_order_count", "completed_revenue", "failed_order_count",
@@ -195,3 +198,36 @@ def freshness(summary: DataFrame, now: str | datetime,
         F.when(F.col("last_updated").isNull(), "no_data")
         .when(age > limit_seconds, "stale").otherwise("fresh").alias("state"),
     )
+
+
+def full_ranks(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add ``rank``, the place of every row within its group, however many rows a group has.
+
+    Rows are dealt out in ranges of the order and numbered there; the sizes
+    of the earlier ranges give the rest.  The ranges are written once, as
+    another run might draw them elsewhere.
+    """
+    shared_dir(rows.sparkSession)
+    dealt = rows.repartitionByRange(*groups, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        *groups, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*groups, "_part").orderBy(*order))
+    return dealt.withColumn("_place", place).join(offsets, [*groups, "_part"]).withColumn(
+        "rank", (F.col("_place") + F.col("_before")).cast("int")).drop("_part", "_place", "_before")
+
+
+def ranked_totals(spark: SparkSession, rollup: DataFrame, now: datetime, hours: Sequence[int]) -> DataFrame:
+    """Totals of every category and product over the last hours before ``now``, for several ranges from one read.
+
+    Ranked by revenue within each range and dimension.  The overall row is
+    there for every range, also for an empty one.
+    """
+    recent = rollup.filter((F.col("window_start") >= F.lit(now - timedelta(hours=max(hours)))) & (F.col("window_start") < F.lit(now)))
+    reached = F.filter(F.array(*map(F.lit, hours)), lambda h: F.unix_seconds("window_start") >= int(now.timestamp()) - h * 3600)
+    rows = recent.select(F.explode(reached).alias("range_hours"), "dimension", "dimension_value", *ROLLUP_MEASURES, "updated_at")
+    empty = spark.createDataFrame([(h, ALL_DIMENSION, "", 0, 0, Decimal(0), 0) for h in hours], StructType(
+        [rows.schema[name] for name in rows.columns[:-1]]))
+    totals = rows.unionByName(empty, allowMissingColumns=True).groupBy("range_hours", "dimension", "dimension_value").agg(
+        *(F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in ROLLUP_MEASURES), F.max("updated_at").alias("last_updated"))
+    return full_ranks(with_ratios(totals), ("range_hours", "dimension"), (F.col("completed_revenue").desc(), F.col("dimension_value").asc()))

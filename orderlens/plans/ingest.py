@@ -9,24 +9,25 @@ payload are conflicts.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import archive as archive_ops
-from orderlens.operators import backlog, delivery, faults
+from orderlens.operators import backlog, delivery, faults, reports
 from orderlens.operators.ledger import (
     DELIVERY_ORDER, accepted_payloads, conflicting_deliveries, first_deliveries, new_events,
 )
 from orderlens.operators.recovery import daily_recovery
 from orderlens.operators.orders import decode_orders, decoded_payloads, payloads
 from orderlens.functions.metrics import additive_measures, ratio
-from orderlens.functions.time import TimeRange, utc_date
+from orderlens.functions.time import TimeRange, instant, utc_date
 from orderlens.schemas import PAYLOAD_COLUMNS, REVENUE, ROLLUP_COLUMNS
 from orderlens.sources.publish import ledger_as_messages, order_json, publish_to_folder
 from orderlens.sources.tables import job_dir, read_table, read_topic, table_path
 from orderlens.streaming.ingest import IngestTables, ingest_batch
+from orderlens.streaming.retention import expire_events
 
 
 def _ledger(spark: SparkSession, tables: str) -> DataFrame:
@@ -218,3 +219,28 @@ def payment_method_daily_mix(spark: SparkSession, tables: str) -> DataFrame:
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
     return both.select("day", "payment_method", "valid_deliveries", "order_count", F.col("completed_revenue").cast(REVENUE),
                        ratio("failed_order_count", "order_count").alias("failed_order_rate"))
+
+
+def expire_ledger_events(spark: SparkSession, tables: str, cutoff: str = "2026-03-07T23:00:00Z", root: str | None = None) -> DataFrame:
+    """The ledger without old events that no replay of the topic can bring back."""
+    path = root or job_dir(spark, "expiry")
+    stored = IngestTables(f"{path}/before", table_path(tables, "ledger_events")).create(spark)
+    kept = expire_events(spark, stored, _valid(spark, tables), instant(cutoff), f"{path}/after")
+    return kept.ledger(spark).drop("event_date")
+
+
+def refresh_dashboard_reports(spark: SparkSession, tables: str, now: str = "2026-03-16T00:00:00Z", root: str | None = None) -> DataFrame:
+    """After an ingest, totals and rankings of the last 1, 6 and 24 hours from the stored rollup.
+
+    Each range's revenue series and overall minutes are stored beside them.
+    """
+    path, end = root or job_dir(spark, "reports"), instant(now)
+    rollup = backfill(spark, tables, f"{path}/orders").rollup(spark)
+    for hours, bins in ((1, 60), (6, 72), (24, 96)):
+        rng = TimeRange.of(end - timedelta(hours=hours), end)
+        reports.revenue_series(spark, rollup, rng, timedelta(hours=hours) / bins).write.parquet(f"{path}/revenue/hours={hours}")
+        reports.for_dimension(reports.in_range(rollup, rng), "all").write.parquet(f"{path}/minutes/hours={hours}")
+    reports.ranked_totals(spark, rollup, end, (1, 6, 24)).write.parquet(f"{path}/totals")
+    return spark.read.parquet(f"{path}/totals").select(
+        "range_hours", "dimension", "dimension_value", "order_count", "completed_order_count", "completed_revenue",
+        "failed_order_count", "average_order_value", "failed_order_rate", "rank", "last_updated")

@@ -96,7 +96,7 @@ class IngestTables:
         if not committed(spark, self.rollup_path):
             store_additions(self.entries(spark), self, "base", 0)
         if not committed(spark, self.stats_path):
-            overwrite_partitions(spark.createDataFrame([], STATS), self.stats_path, "stream", "batch_id")
+            spark.createDataFrame([], STATS).write.mode("append").partitionBy("stream", "batch_id").parquet(self.stats_path)
         return self
 
     def appended(self, spark: SparkSession) -> DataFrame:
@@ -158,11 +158,25 @@ class BatchResult:
     committed: int
 
 
+def write_additions(additions: DataFrame, tables: IngestTables, stream: str, batch_id: int) -> None:
+    """Write rollup additions (with window_date) to partitions of one batch's own.
+
+    The first write to a table is a plain one, which leaves the marker that
+    the table is complete; replacing partitions leaves none.
+    """
+    columns = [column.split() for column in ADDITIONS.split(", ")]
+    rows = additions.select("*", F.lit(stream).alias("stream"), F.lit(batch_id).cast("long").alias("batch_id"))
+    rows = rows.select(*(F.col(name).cast(kind) for name, kind in columns)).hint("rebalance", "window_date")
+    partitions = ("window_date", "stream", "batch_id")
+    if committed(rows.sparkSession, tables.rollup_path):
+        overwrite_partitions(rows, tables.rollup_path, *partitions)
+    else:
+        rows.write.mode("append").partitionBy(*partitions).parquet(tables.rollup_path)
+
+
 def store_additions(events: DataFrame, tables: IngestTables, stream: str, batch_id: int) -> None:
-    """Store what one batch's events add to the rollup, in partitions of the batch's own."""
-    rows = with_window_date(rollup_additions(events)).select(
-        "*", F.lit(stream).alias("stream"), F.lit(batch_id).cast("long").alias("batch_id"))
-    overwrite_partitions(rows.hint("rebalance", "window_date"), tables.rollup_path, "window_date", "stream", "batch_id")
+    """Store what one batch's events add to the rollup."""
+    write_additions(with_window_date(rollup_additions(events)), tables, stream, batch_id)
 
 
 def unfinished_batches(spark: SparkSession, tables: IngestTables, known: DataFrame) -> list[tuple[str, int]]:
