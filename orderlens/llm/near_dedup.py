@@ -22,7 +22,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -119,7 +118,7 @@ def shingle_set(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
 
-def _forests(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over the links of one task: every node with the smallest node of its tree."""
     parent: dict[int, int] = {}
 
@@ -128,12 +127,12 @@ def _forests(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             parent[node] = node = parent[parent[node]]
         return node
 
-    for links in groups:
-        for a, b in zip(links["a"].tolist(), links["b"].tolist()):
+    for links in batches:
+        for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
             a, b = root(a), root(b)
             parent[max(a, b)] = min(a, b)
     nodes = list(parent)
-    yield pd.DataFrame({"a": nodes, "b": [root(node) for node in nodes]}, dtype="int64")
+    yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array([root(node) for node in nodes], pa.int64())], ["a", "b"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -145,7 +144,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = links.select(F.col("a").cast("long"), F.col("b").cast("long"))
     while True:
-        trees = checkpointed(links.mapInPandas(_forests, "a long, b long"))
+        trees = checkpointed(links.mapInArrow(_forests, "a long, b long"))
         lows = trees.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
         lows = checkpointed(lows)
         up = lows.select(F.col("a").alias("low"), F.col("low").alias("lower"))
@@ -220,27 +219,26 @@ def _links_across(placed: DataFrame, sets: DataFrame) -> DataFrame:
     others = others.join(parts, ["home", "block"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts")).join(sets, "node")
     # Aliases, since both sides hold columns of the same tables.
     columns = [F.col(name).alias(name) for name in (*key, "node", "component", "shingles")]
-    return ones.select(*columns).groupBy(*key).cogroup(others.select(*columns).groupBy(*key)).applyInPandas(_block_links, "a long, b long")
+    return ones.select(*columns).groupBy(*key).cogroup(others.select(*columns).groupBy(*key)).applyInArrow(_block_links, "a long, b long")
 
 
-def _block_links(ones: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+def _block_links(ones: pa.Table, others: pa.Table) -> pa.Table:
     """Confirmed links from ones to others, by counting common shingles over an index of ones."""
-    if ones.empty or others.empty:
-        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    sizes = ones["shingles"].map(len).to_numpy()
-    flat = np.concatenate(ones["shingles"].to_list())
+    links: dict[tuple[int, int], int] = {}
+    held = ones["shingles"].combine_chunks()
+    sizes, flat = held.value_lengths().to_numpy(), held.flatten().to_numpy()
     order = np.argsort(flat, kind="stable")
     indexed, holder = flat[order], np.repeat(np.arange(len(ones)), sizes)[order]
     node, component = ones["node"].to_numpy(), ones["component"].to_numpy()
-    links: dict[tuple[int, int], int] = {}
-    for other, of, shingles in zip(others["node"], others["component"], others["shingles"]):
+    for other, of, found in zip(others["node"].to_pylist(), others["component"].to_pylist(), others["shingles"]):
+        shingles = found.values.to_numpy()
         first, last = np.searchsorted(indexed, shingles, "left"), np.searchsorted(indexed, shingles, "right")
         n = last - first
         at = np.repeat(first - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
         both = np.bincount(holder[at], minlength=len(ones))
         for i in np.flatnonzero((100 * both >= THRESHOLD * (sizes + len(shingles) - both)) & (component != of)):
             links.setdefault((int(node[i]), int(of)), int(other))
-    return pd.DataFrame({"a": [a for a, _ in links], "b": list(links.values())}, dtype="int64")
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array(list(links.values()), pa.int64())})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.bpe import decode_documents, encode_documents
 from orderlens.llm.centroid_clustering import cluster_vectors
-from orderlens.llm.frames import narrow
+from orderlens.llm.frames import checkpointed, narrow
 from orderlens.llm.line_dedup import drop_repeated_lines
 from orderlens.llm.near_dedup import near_duplicates
 from orderlens.llm.quality_classifier import Trees, fit_classifier, quality_score
@@ -107,7 +107,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Writes every page to a web archive and reads from it how each was stored."""
     folder = job_dir(spark, "web-archive")
     write_archive(read_table(spark, tables, "pages"), folder)
-    found = with_referred(captures(read_records(spark, folder)))
+    # Written without payloads, since revisits and what they refer to are both looked up in it.
+    found = with_referred(checkpointed(captures(read_records(spark, folder)).drop("payload", "http", "request")))
     whole = lambda name: F.coalesce(F.col(f"referred.{name}"), F.col(name)).alias(name)
     page = lambda metadata: F.col(metadata)["page-id"].cast("long")
     return found.select(page("metadata").alias("page_id"), whole("payload_bytes"), whole("payload_digest"), "record_type",
