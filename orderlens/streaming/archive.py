@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.operators.archive import ARCHIVE_FIELDS, append_new, archive_rows, unusable_count
