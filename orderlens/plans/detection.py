@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from orderlens.config import HOUR, MINUTE, DetectorConfig
 from orderlens.functions.time import TimeRange, collected, instant
 from orderlens.operators import detection as det
-from orderlens.operators import reports
+from orderlens.operators import reports, trained_detector
 from orderlens.operators.rollups import window_rollup
-from orderlens.schemas import REVENUE, VERDICT_COLUMNS
+from orderlens.plans.ingest import new_events_for_ledger
+from orderlens.schemas import PAYLOAD_COLUMNS, REVENUE, VERDICT_COLUMNS
 from orderlens.sources.tables import job_dir, read_table, table_path
 from orderlens.streaming.detection import VerdictStore, run_detection, start_detection
 from orderlens.streaming.ingest import IngestTables
@@ -88,6 +89,34 @@ def score_detectors(spark: SparkSession, tables: str) -> DataFrame:
                                read_table(spark, tables, "spike_labels"))
 
 
+def compare_trained_detector(spark: SparkSession, tables: str, learn_until: str = "2026-03-10T00:00:00Z",
+                             root: str | None = None) -> DataFrame:
+    """Labels from ``learn_until`` on, as a model trained on the earlier ones and the statistical detectors see them.
+
+    The minutes of the ledger, the topic's new events included, and the models
+    are stored under ``root``, so later minutes can be scored without training again.
+    """
+    folder = root or job_dir(spark, "trained-detector")
+    events = _ledger(spark, tables).select(*PAYLOAD_COLUMNS).unionByName(
+        new_events_for_ledger(spark, tables).select(*PAYLOAD_COLUMNS))
+    det.window_series(events, MINUTE).write.parquet(f"{folder}/minutes")
+    minutes = det.trailing_baseline(spark.read.parquet(f"{folder}/minutes"), MINUTE)
+    trained_detector.describe_labels(read_table(spark, tables, "spike_labels"), trained_detector.window_features(
+        minutes)).write.parquet(f"{folder}/labels")
+    described = spark.read.parquet(f"{folder}/labels")
+    early = F.col("window_start") < F.lit(instant(learn_until))
+    models = trained_detector.train(described.filter(early), f"{folder}/models")
+    verdicts = det.score_windows(minutes).select("window_start", "detector", F.col("status").alias("statistical_status"))
+    return trained_detector.score(described.filter(~early), models).join(
+        verdicts, ["window_start", "detector"], "left").fillna("no_verdict", ["statistical_status"]).select(
+        "window_start", "detector", "is_anomaly", "score", "predicted", "statistical_status")
+
+
+def trained_detector_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Precision and recall of the trained and the statistical detectors over the same held-out labels."""
+    return trained_detector.side_by_side(compare_trained_detector(spark, tables))
+
+
 def _active(spark: SparkSession, tables: str) -> DataFrame:
     return det.active_checks(read_table(spark, tables, "verdict_history"),
                              read_table(spark, tables, "detector_heartbeat"))
