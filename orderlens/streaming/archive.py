@@ -48,7 +48,7 @@ class ArchiveTables:
 def archive_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables: ArchiveTables,
                   order: tuple[str, ...] = DELIVERY_ORDER, stream: str = "batch") -> None:
     """Append the batch's not yet archived IDs; record how many messages had no usable ID."""
-    decoded = decode_orders(messages).cache()
+    decoded = decode_orders(messages).drop("value").cache()
     try:
         append_new(tables.orders(spark), archive_rows(decoded, order)).write.mode("append").parquet(tables.orders_path)
         skipped = unusable_count(decoded).select(
