@@ -22,6 +22,18 @@ TIMESTAMP_PATTERN = (
 NUMBER_PATTERN = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
+def id_bytes(event_id: str) -> Column:
+    """The 16 bytes of a lower-case UUID, under half the size of its text; null for any other text."""
+    text = F.col(event_id)
+    return F.when(text.rlike(UUID_PATTERN) & (text == F.lower(text)), F.unhex(F.translate(text, "-", "")))
+
+
+def id_text(id_column: str) -> Column:
+    """The lower-case UUID that :func:`id_bytes` has shortened."""
+    digits = F.lower(F.hex(id_column))
+    return F.concat_ws("-", *(F.substring(digits, start, n) for start, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
+
+
 def event_time(text: Column) -> Column:
     """The UTC instant of an order's timestamp text, or null.
 

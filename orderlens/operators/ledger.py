@@ -9,14 +9,58 @@ which are quarantined and never stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.orders import id_bytes, id_text
 from orderlens.schemas import PAYLOAD_COLUMNS
 
 DELIVERY_ORDER = ("published_at", "msg_partition", "msg_offset")
 _PAYLOAD_FIELDS = PAYLOAD_COLUMNS[1:]
 
+#: Up to so many rows, event IDs are sent to every task, so that the ledger they are looked up in needn't move.
+FEW_IDS = 50_000
+
+
+def payload_hash() -> Column:
+    """A hash of the accounting fields besides the ID; equal for equal payloads."""
+    return F.xxhash64(*_PAYLOAD_FIELDS)
+
+
+def delivered_events(payloads: DataFrame, order: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
+    """One row per event ID of valid deliveries: ``id`` (its bytes), the earliest payload and its order columns.
+
+    ``lowest`` and ``highest`` are the bounds of its deliveries' payload hashes.
+    """
+    fields = (*order, *_PAYLOAD_FIELDS)
+    found = payloads.select(id_bytes("event_id").alias("id"), payload_hash().alias("_hash"), *fields).groupBy("id").agg(
+        F.min(F.struct(*fields)).alias("_first"), F.min("_hash").alias("lowest"), F.max("_hash").alias("highest"))
+    return found.select("id", "lowest", "highest", *[F.col(f"_first.{c}").alias(c) for c in _PAYLOAD_FIELDS],
+                        *[F.col(f"_first.{c}").alias(f"first_{c}") for c in order])
+
+
+def among(rows: DataFrame, ids: DataFrame, key: str, few: bool) -> DataFrame:
+    """The rows whose ``key`` is in ``ids``; if those are ``few``, the rows stay where they are."""
+    wanted = ids.select(key)
+    return rows.join(F.broadcast(wanted) if few else wanted, key, "left_semi")
+
+
+def stored_hashes(ledger: DataFrame, *columns: str) -> DataFrame:
+    """The ledger as ``id``, the hash of its payload and some ``columns``.
+
+    Rows under other IDs than lower-case UUIDs are left out, since no delivery can match them.
+    """
+    return ledger.select(id_bytes("event_id").alias("id"), payload_hash().alias("stored"), *columns).where("id IS NOT NULL")
+
+
+def matched_events(delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """Delivered events with ``event_id``, ``is_new`` and ``disputed``: a delivery contradicts the accepted payload."""
+    stored = known.groupBy("id").agg(F.min("stored").alias("stored"))
+    accepted = F.coalesce("stored", payload_hash())
+    return delivered.join(stored, "id", "left").select(
+        id_text("id").alias("event_id"), *delivered.columns[3:], F.col("stored").isNull().alias("is_new"),
+        ((F.col("lowest") != accepted) | (F.col("highest") != accepted)).alias("disputed"))
+
 
 def first_deliveries(payloads: DataFrame, order: tuple[str, ...] = DELIVERY_ORDER,
                      key: str = "event_id", fields: tuple[str, ...] = _PAYLOAD_FIELDS) -> DataFrame:

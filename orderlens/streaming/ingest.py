@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.config import ALL_DIMENSION
 from orderlens.functions.time import collected, utc_date
 from orderlens.operators.ledger import (
-    DELIVERY_ORDER, accepted_payloads, conflicting_deliveries, first_deliveries, known_payloads, new_events,
+    DELIVERY_ORDER, FEW_IDS, among, conflicting_deliveries, delivered_events, matched_events, stored_hashes,
 )
 from orderlens.operators.orders import decode_orders, payloads
 from orderlens.operators.rollups import rollup_additions, summed_additions, with_window_date
@@ -224,21 +224,29 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         overwrite_partitions(decoded.filter(~F.col("is_valid")).select(*messages.columns, *batch),
                              tables.rejected_path, "stream", "batch_id")
 
-        # Step 2: conflicts against the stored payloads of the batch's IDs.
+        # Step 2: conflicts against the stored payloads of the batch's IDs. Hashes
+        # tell which IDs have any; whole payloads are compared only for those.
         valid = payloads(decoded.filter("is_valid"), keep=order)
-        known = keep(known_payloads(tables.entries(spark), valid))
+        delivered = keep(delivered_events(valid, order))
+        entries = tables.entries(spark)
+        known = keep(among(stored_hashes(entries, "stream", "batch_id"), delivered, "id", few=deliveries <= FEW_IDS))
         unfinished = unfinished_batches(spark, tables, known)
-        first = first_deliveries(valid, order=order)
-        conflicts = keep(conflicting_deliveries(valid, accepted_payloads(first, known)).select(
+        events = keep(matched_events(delivered, known))
+        disputed = events.filter("disputed")
+        n_disputed = disputed.count()
+        few = n_disputed <= FEW_IDS
+        accepted = disputed.filter("is_new").select(*PAYLOAD_COLUMNS).unionByName(
+            among(entries.select(*PAYLOAD_COLUMNS), disputed.filter("NOT is_new"), "event_id", few))
+        conflicts = keep(conflicting_deliveries(among(valid, disputed, "event_id", few), accepted).select(
             *CONFLICT_COLUMNS, *batch))
         n_conflicts = conflicts.count()
         overwrite_partitions(conflicts, tables.conflicts_path, "stream", "batch_id")
 
         # Step 3: the ledger's files were listed before the append, so the new
         # events stay the same even if a lost executor's share is computed again.
-        fresh = keep(new_events(first, known).select(
+        fresh = events.filter("is_new").select(
             *PAYLOAD_COLUMNS, F.lit(stamp).alias("ingested_at"), F.col(f"first_{order[0]}").alias("known_at"), *batch,
-            utc_date("event_timestamp").alias("event_date")))
+            utc_date("event_timestamp").alias("event_date"))
         n_committed = fresh.count()
         append_by(fresh, tables.ledger_path, "event_date")
         if after_ledger_append is not None:
