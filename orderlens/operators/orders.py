@@ -46,6 +46,15 @@ def decode_orders(messages: DataFrame, value: str = "value") -> DataFrame:
     return decoded.withColumn("is_valid", F.size(rejection_reasons()) == 0)
 
 
+def distinct_deliveries(decoded: DataFrame, *columns: str) -> DataFrame:
+    """Decoded messages narrowed to ``columns`` and the message's key, repeated reads of a message collapsed.
+
+    A repeated read is equal in every column, so the raw text never moves.
+    """
+    key = ("msg_partition", "msg_offset")
+    return decoded.select(*key, *[c for c in columns if c not in key]).distinct()
+
+
 def payloads(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The six accounting fields of valid deliveries, with the ID lower-cased.
 

@@ -20,7 +20,7 @@ from orderlens.operators.ledger import (
     DELIVERY_ORDER, accepted_payloads, conflicting_deliveries, first_deliveries, new_events,
 )
 from orderlens.operators.recovery import daily_recovery
-from orderlens.operators.orders import decode_orders, decoded_payloads, payloads
+from orderlens.operators.orders import decode_orders, decoded_payloads, distinct_deliveries, payloads
 from orderlens.functions.metrics import additive_measures, ratio
 from orderlens.functions.time import TimeRange, instant, utc_date
 from orderlens.schemas import PAYLOAD_COLUMNS, REVENUE, ROLLUP_COLUMNS
@@ -70,13 +70,13 @@ def new_events_for_ledger(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
-    """The topic decoded and narrowed to ``columns`` and the message's key."""
-    return decode_orders(read_topic(spark, tables)).select("msg_partition", "msg_offset", *columns)
+    """The topic decoded and narrowed to ``columns`` and the message's key, one row per message."""
+    return distinct_deliveries(decode_orders(read_topic(spark, tables)), *columns)
 
 
 def conflicting_deliveries_job(spark: SparkSession, tables: str) -> DataFrame:
     """Valid deliveries whose payload contradicts the accepted payload of their ID."""
-    valid = decoded_payloads(read_topic(spark, tables))
+    valid = distinct_deliveries(decoded_payloads(read_topic(spark, tables)), *PAYLOAD_COLUMNS, *DELIVERY_ORDER)
     accepted = accepted_payloads(first_deliveries(valid), _ledger(spark, tables))
     return conflicting_deliveries(valid, accepted).select(
         "msg_partition", "msg_offset", "event_id", "event_timestamp", "status", "total_amount",
@@ -87,7 +87,7 @@ def rejected_deliveries(spark: SparkSession, tables: str, quarantine: str | None
     """Every delivery that fails parsing or validation, unchanged, written to quarantine."""
     decoded = decode_orders(read_topic(spark, tables))
     rejected = decoded.filter(~F.col("is_valid")).select(
-        "msg_partition", "msg_offset", "published_at", "value")
+        "msg_partition", "msg_offset", "published_at", "value").distinct()
     path = quarantine or job_dir(spark, "rejected")
     rejected.write.mode("append").parquet(path)
     return spark.read.parquet(path)
