@@ -18,21 +18,18 @@ COMPARED = ("order_count", "completed_order_count", "completed_revenue", "failed
 def recompute_rollup(ledger: DataFrame, grain_seconds: int = MINUTE) -> DataFrame:
     """The rollup recomputed from the ledger by a path independent of the ingest's.
 
-    Orders are first totalled by status, and grouping sets then add these
-    totals up for each dimension, so a fault in one path shows up as a difference.
+    Orders are first totalled by status, and these totals are then added up
+    for each dimension, so a fault in one path shows up as a difference.
     """
     window = floor_time("event_timestamp", grain_seconds).alias("window_start")
     totals = ledger.groupBy(window, "category", "product", "status").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount"))
-    sets = [["window_start"], ["window_start", "category"], ["window_start", "product"]]
+    series = F.array(*(F.struct(F.lit(name).alias("dimension"), value.alias("dimension_value")) for name, value in (
+        ("all", F.lit("")), ("category", F.col("category")), ("product", F.col("product")))))
     of = lambda column, status: F.expr(f"coalesce(sum({column}) FILTER (WHERE status = '{status}'), 0)")
-    found = totals.groupingSets(sets, "window_start", "category", "product").agg(
-        F.grouping("category").alias("no_category"), F.grouping("product").alias("no_product"),
+    return with_ratios(totals.select("*", F.inline(series)).groupBy(*ROLLUP_KEY).agg(
         F.sum("orders").alias("order_count"), of("orders", "completed").alias("completed_order_count"),
-        of("amount", "completed").cast(REVENUE).alias("completed_revenue"), of("orders", "failed").alias("failed_order_count"))
-    dimension = F.when(F.col("no_category") == 0, "category").when(F.col("no_product") == 0, "product").otherwise("all")
-    value = F.when(dimension == "all", "").otherwise(F.coalesce("category", "product"))
-    return with_ratios(found.withColumn("dimension", dimension).withColumn("dimension_value", value))
+        of("amount", "completed").cast(REVENUE).alias("completed_revenue"), of("orders", "failed").alias("failed_order_count")))
 
 
 def diff_rollups(expected: DataFrame, stored: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ _PAYLOAD_FIELDS = PAYLOAD_COLUMNS[1:]
 #: Up to so many rows, event IDs are sent to every task, so that the ledger they are looked up in needn't move.
 FEW_IDS = 50_000
 
+#: Up to so many event IDs are marked in a bitmap that every task gets, of BITS_PER_ID bits each: 100 MB at most.
+MOST_MARKED, BITS_PER_ID = 50_000_000, 16
+
 
 def payload_hash() -> Column:
     """A hash of the accounting fields besides the ID; equal for equal payloads."""
@@ -45,6 +48,18 @@ def among(rows: DataFrame, ids: DataFrame, key: str, few: bool) -> DataFrame:
     return rows.join(F.broadcast(wanted) if few else wanted, key, "left_semi")
 
 
+def likely_among(rows: DataFrame, ids: DataFrame, key: str, n: int) -> DataFrame:
+    """All rows whose ``key`` is in ``ids`` (``n`` at most) and one in 16 of the others, none of which are moved."""
+    if not 0 < n <= MOST_MARKED:
+        return rows
+    mark = F.pmod(F.xxhash64(key), F.lit(BITS_PER_ID * n)) + 1
+    place = (F.bitmap_bucket_number(mark).alias("_map"), F.bitmap_bit_position(mark).cast("int").alias("_bit"))
+    # Dealt out by map first: else each task would send a part of every map.
+    maps = ids.select(*place).repartition("_map").groupBy("_map").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright("_bit", 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.select("*", *place).join(F.broadcast(maps), "_map").where(F.getbit(byte, F.col("_bit") % 8) == 1).select(*rows.columns)
+
+
 def stored_hashes(ledger: DataFrame, *columns: str) -> DataFrame:
     """The ledger as ``id``, the hash of its payload and some ``columns``.
 

@@ -64,9 +64,12 @@ def rollup_additions(events: DataFrame, known_at: str = "known_at", grain_second
 
 
 def summed_additions(additions: DataFrame) -> DataFrame:
-    """The rollup that stored additions amount to, with their ``window_date``."""
+    """The rollup that stored additions amount to, with their ``window_date``.
+
+    Rows are dealt out by the rollup's key alone, so that a join on it needn't move them again.
+    """
     sums = [F.sum(m).cast(additions.schema[m].dataType).alias(m) for m in ROLLUP_MEASURES]
-    return with_ratios(additions.groupBy("window_date", *ROLLUP_KEY).agg(*sums, F.max("updated_at").alias("updated_at"))) \
+    return with_ratios(additions.repartition(*ROLLUP_KEY).groupBy("window_date", *ROLLUP_KEY).agg(*sums, F.max("updated_at").alias("updated_at"))) \
         .select(*ROLLUP_COLUMNS, "window_date")
 
 

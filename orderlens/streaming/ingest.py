@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.config import ALL_DIMENSION
 from orderlens.functions.time import collected, utc_date
 from orderlens.operators.ledger import (
-    DELIVERY_ORDER, FEW_IDS, among, conflicting_deliveries, delivered_events, matched_events, stored_hashes,
+    DELIVERY_ORDER, FEW_IDS, among, conflicting_deliveries, delivered_events, likely_among, matched_events, stored_hashes,
 )
 from orderlens.operators.orders import decode_orders, payloads
 from orderlens.operators.rollups import rollup_additions, summed_additions, with_window_date
@@ -229,7 +229,10 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         valid = payloads(decoded.filter("is_valid"), keep=order)
         delivered = keep(delivered_events(valid, order))
         entries = tables.entries(spark)
-        known = keep(among(stored_hashes(entries, "stream", "batch_id"), delivered, "id", few=deliveries <= FEW_IDS))
+        stored, few = stored_hashes(entries, "stream", "batch_id"), deliveries <= FEW_IDS
+        if not few:  # kept, or else Spark would look the IDs up before it leaves rows out
+            stored = keep(likely_among(stored, delivered, "id", deliveries))
+        known = keep(among(stored, delivered, "id", few))
         unfinished = unfinished_batches(spark, tables, known)
         events = keep(matched_events(delivered, known))
         disputed = events.filter("disputed")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from decimal import Decimal
 
-from orderlens.operators.ledger import among, delivered_events, matched_events, stored_hashes
+from orderlens.operators.ledger import among, delivered_events, likely_among, matched_events, stored_hashes
 
 T = datetime(2026, 3, 1, tzinfo=timezone.utc)
 LEDGER = "event_id string, event_timestamp timestamp, product string, category string, status string, total_amount decimal(12,2)"
@@ -38,3 +38,9 @@ def test_the_ledger_stays_in_place_for_a_few_ids(spark):
     _, known = lookup(spark, [(IDS[0],)], few=True)
     plan = known._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_most_rows_with_other_ids_are_left_out(spark):
+    rows = spark.range(20_000).selectExpr("unhex(md5(cast(id AS string))) AS id", "id AS n")
+    found = {r.n for r in likely_among(rows, rows.where("n < 1000"), "id", 1000).collect()}
+    assert set(range(1000)) <= found and len(found) < 1000 + 19_000 / 8
