@@ -42,7 +42,7 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 TABLE_WORDS = 100_000
 
 #: Texts that are encoded or decoded at once.
-SLICE_ROWS = 500
+SLICE_ROWS = 200
 
 
 @lru_cache(maxsize=1)
@@ -75,7 +75,7 @@ def word_starts(characters: np.ndarray, kinds: np.ndarray, first: np.ndarray) ->
     starts |= first
 
     quotes = np.flatnonzero(starts & (characters == ord("'")))
-    padded, begins = np.append(characters, [0, 0]), np.append(first, [True, True])
+    padded, begins = np.append(characters, np.zeros(2, characters.dtype)), np.append(first, [True, True])
     for ending in ENDINGS:
         found = quotes
         for i, letter in enumerate(ending, 1):
@@ -172,7 +172,7 @@ def piece_table(definition: str) -> pa.Array:
 def with_token_ids(table: DataFrame, tokenizer_file: str) -> DataFrame:
     """The table with an array ids in place of its column text, null text without ids.
 
-    Tasks pass rows on a few megabytes at a time, so long texts never wait for a whole batch.
+    Tasks pass rows on a few hundred kilobytes at a time, so long texts never wait for a whole batch.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     inner, column = positional(table)

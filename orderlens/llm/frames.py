@@ -7,7 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.sources.tables import shared_dir
@@ -15,8 +15,11 @@ from orderlens.sources.tables import shared_dir
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Rows that Spark passes to Python at once, see in_small_batches.
+BATCH_SIZE = "2m"
+
 #: Bytes of text that a task works on at once, so that its temporary arrays stay small.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 
 def positional(table: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
@@ -38,13 +41,26 @@ def narrow(table: DataFrame, *names: str) -> DataFrame:
     return inner.select(*(column[name].alias(name) for name in names))
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """From now on the session passes rows to Python in batches of about BATCH_SIZE.
+
+    Spark's own limit is 64 MB. Such a batch is held by the JVM and by a worker for every task,
+    outside of the heap, and workers keep much of that memory afterwards.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_SIZE)
+
+
 def lower_ascii(text: Column) -> Column:
     """A-Z lower-cased; every other character stays."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts as bytes (null: empty), in runs of about SLICE_BYTES; a longer text comes alone."""
+    """The texts as bytes (null: empty), in runs of about SLICE_BYTES; a longer text comes alone.
+
+    After the last one, memory that Arrow keeps for later goes back to the system, since a
+    worker may stay idle for long.
+    """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     start = 0
@@ -53,6 +69,7 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
         end = min(max(end, start + 1), len(texts))
         yield texts.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()
 
 
 def coded_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -1,7 +1,10 @@
 """Documents that pass from one text operator to the next, with repeated and odd rows among them."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import training_tokens
 from orderlens.llm.bpe import with_token_ids
 from orderlens.llm.near_dedup import drop_near_duplicates
 from orderlens.llm.quality_classifier import fit_classifier, keep_good
@@ -32,3 +35,20 @@ def test_other_columns_stay_beside_the_ids(spark, tokenizer_file):
     assert encoded.columns == [name for name in docs.columns if name != "text"] + ["ids"]
     found = sorted((row[0] or 0, row[1], row[5], len(row[-1]) > 0) for row in encoded.collect())
     assert found == sorted((i or 0, "en", "OTHER", bool(text)) for i, text in odd_rows())
+
+
+def test_stages_pass_small_batches_to_python(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["rows", "size"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 9000, 1, 1).select(F.repeat(F.lit("a"), 1000).alias("text"))
+    try:
+        training_tokens(spark, documents(spark, odd_rows()), "")
+        found = texts.mapInArrow(sizes, "rows long, size long").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(row["rows"] for row in found) == 9000
+    assert max(row["size"] for row in found) < 3_000_000
