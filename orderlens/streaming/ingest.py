@@ -216,6 +216,13 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return kept[-1]
 
+    def look_up(rows: DataFrame, ids: DataFrame, key: str, n: int) -> DataFrame:
+        """The rows whose ``key`` is in ``ids`` (``n`` at most); most others are left out before any rows move."""
+        few = n <= FEW_IDS
+        if not few:  # kept, or else Spark would look the IDs up before it leaves rows out
+            rows = keep(likely_among(rows, ids, key, n))
+        return among(rows, ids, key, few)
+
     try:
         # Step 1: rejected deliveries, unchanged, under the batch's ID.
         decoded = keep(decode_orders(messages))
@@ -229,18 +236,14 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables
         valid = payloads(decoded.filter("is_valid"), keep=order)
         delivered = keep(delivered_events(valid, order))
         entries = tables.entries(spark)
-        stored, few = stored_hashes(entries, "stream", "batch_id"), deliveries <= FEW_IDS
-        if not few:  # kept, or else Spark would look the IDs up before it leaves rows out
-            stored = keep(likely_among(stored, delivered, "id", deliveries))
-        known = keep(among(stored, delivered, "id", few))
+        known = keep(look_up(stored_hashes(entries, "stream", "batch_id"), delivered, "id", deliveries))
         unfinished = unfinished_batches(spark, tables, known)
         events = keep(matched_events(delivered, known))
         disputed = events.filter("disputed")
         n_disputed = disputed.count()
-        few = n_disputed <= FEW_IDS
         accepted = disputed.filter("is_new").select(*PAYLOAD_COLUMNS).unionByName(
-            among(entries.select(*PAYLOAD_COLUMNS), disputed.filter("NOT is_new"), "event_id", few))
-        conflicts = keep(conflicting_deliveries(among(valid, disputed, "event_id", few), accepted).select(
+            look_up(entries.select(*PAYLOAD_COLUMNS), disputed.filter("NOT is_new"), "event_id", n_disputed))
+        conflicts = keep(conflicting_deliveries(look_up(valid, disputed, "event_id", n_disputed), accepted).select(
             *CONFLICT_COLUMNS, *batch))
         n_conflicts = conflicts.count()
         overwrite_partitions(conflicts, tables.conflicts_path, "stream", "batch_id")
